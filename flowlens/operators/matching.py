@@ -71,7 +71,7 @@ def scope_importers(
     members = broadcast_if_small(
         scope.select(F.col("iso3").alias("importer_iso3")).distinct(), config.broadcast_row_limit
     )
-    return flows.join(members, "importer_iso3", "left_semi")
+    return flows.join(members, "importer_iso3", "left_semi").select(*flows.columns)
 
 
 def flows_touching(

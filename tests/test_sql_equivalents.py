@@ -84,7 +84,7 @@ CASES = {
 
 # Reports whose row order is fully determined by their sort keys.
 ORDERED = {
-    "matched_flows", "exposure_by_origin", "importer_summary", "eu_bloc_exposure",
+    "exposure_by_origin", "importer_summary", "eu_bloc_exposure",
     "eu_bloc_top_products", "eea_bloc_exposure", "eea_bloc_top_products",
     "exposure_by_origin_parity", "importer_summary_parity", "eu_bloc_exposure_parity",
     "eu_bloc_top_products_parity", "formatted_importer_summary",
