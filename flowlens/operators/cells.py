@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import total, usd
-from flowlens.operators.broadcast import broadcast_if_small
+from flowlens.operators.broadcast import broadcast_if_small, fits_broadcast
 from flowlens.operators.matching import entries_per_code
 
 VALUE = "value_usd"
@@ -35,11 +35,33 @@ def cells_with_entries(
 ) -> DataFrame:
     """Cells with ``entries``, the number of distinct entries matching them.
 
-    Cells that no entry matches get 0.
+    Cells that no entry matches get 0. With a broadcastable entry list each
+    cell is outer-joined to the entries of its exporter (prefix test as the
+    residual condition) and the matches are counted per cell. That second
+    aggregation has the cells' own grouping keys, so it needs no shuffle and
+    the trade table is read once. Otherwise the distinct (exporter, code)
+    keys are matched with the shuffle form of the prefix join and the counts
+    joined back.
     """
+    side = entries.distinct().select(
+        F.col("origin_iso3").alias("_origin"), F.col("hs_code").alias("_prefix")
+    )
+    if fits_broadcast(side, config.broadcast_row_limit):
+        cond = (F.col("exporter_iso3") == F.col("_origin")) & F.col("k").startswith(F.col("_prefix"))
+        return (
+            cells.join(F.broadcast(side), cond, "left")
+            .groupBy("importer_iso3", "exporter_iso3", "k")
+            .agg(
+                F.first(VALUE).alias(VALUE),
+                F.first(WEIGHT).alias(WEIGHT),
+                F.first("flow_rows").alias("flow_rows"),
+                F.count("_prefix").alias("entries"),
+            )
+        )
     counts = broadcast_if_small(entries_per_code(cells, entries, config), config.broadcast_row_limit)
-    return cells.join(counts, ["exporter_iso3", "k"], "left").withColumn(
-        "entries", F.coalesce(F.col("entries"), F.lit(0)).cast("bigint")
+    return cells.join(counts, ["exporter_iso3", "k"], "left").select(
+        "importer_iso3", "exporter_iso3", "k", VALUE, WEIGHT, "flow_rows",
+        F.coalesce(F.col("entries"), F.lit(0)).cast("bigint").alias("entries"),
     )
 
 

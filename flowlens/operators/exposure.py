@@ -86,14 +86,28 @@ def ranked(df: DataFrame, group: str, order: list, n: int) -> DataFrame:
 
 
 def importer_summary(exposure: DataFrame) -> DataFrame:
-    """Per importer: total value and weight, top good and its value."""
-    totals = sum_by(exposure, "importer_iso3").select(
-        "importer_iso3",
-        F.col(VALUE).alias("total_value_usd"),
-        F.col(WEIGHT).alias("total_weight_metric_tons"),
+    """Per importer: total value and weight, top good and its value.
+
+    Totals and the top good come out of one aggregation over the per-good
+    sums, so the exposure table is computed once and no join is needed.
+    """
+    goods = sum_by(exposure, "importer_iso3", "good")
+    return (
+        goods.groupBy("importer_iso3")
+        .agg(
+            total(VALUE).alias("total_value_usd"),
+            total(WEIGHT).alias("total_weight_metric_tons"),
+            F.min_by(F.struct("good", VALUE), _top_key()).alias("top"),
+        )
+        .select(
+            "importer_iso3",
+            "total_value_usd",
+            "total_weight_metric_tons",
+            F.col("top.good").alias("top_good"),
+            F.col(f"top.{VALUE}").alias("top_value_usd"),
+        )
+        .orderBy("importer_iso3")
     )
-    top = top_good_per_importer(sum_by(exposure, "importer_iso3", "good"))
-    return totals.join(top, "importer_iso3", "left").orderBy("importer_iso3")
 
 
 def bloc_exposure(exposure: DataFrame, members: DataFrame | None, label: str,

@@ -27,8 +27,10 @@ def normalized_flows(trade: DataFrame, parity: bool = False) -> DataFrame:
     """
     code = flow_code("k")
     if parity:
-        code = strip_leading_zeros(code)
-    return trade.withColumn("k", code).filter(F.col("k") != "")
+        return trade.withColumn("k", strip_leading_zeros(code)).filter(F.col("k") != "")
+    # A code yields digits exactly when the delivered text holds a digit, so
+    # the test runs on the raw column and the code is built once per kept row.
+    return trade.filter(F.col("k").rlike("[0-9]")).withColumn("k", code)
 
 
 def trade_year_flows(trade: DataFrame, config: ExposureConfig = DEFAULT) -> DataFrame:
