@@ -8,7 +8,7 @@ from flowlens.functions.measures import (
     usd,
     whole_units,
 )
-from flowlens.functions.text import code_prefix, flow_code, norm_text, strip_leading_zeros
+from flowlens.functions.text import code_prefix, flow_code, has_code, norm_text, strip_leading_zeros
 
 __all__ = [
     "MEASURE_TYPE",
@@ -16,6 +16,7 @@ __all__ = [
     "code_prefix",
     "flow_code",
     "format_measure",
+    "has_code",
     "norm_text",
     "strip_leading_zeros",
     "total",

@@ -51,6 +51,15 @@ def flow_code(c: Column | str) -> Column:
     )
 
 
+def has_code(c: Column | str) -> Column:
+    """True when :func:`flow_code` of the value is not empty (never null).
+
+    A delivered code yields digits exactly when its text holds one, so rows
+    can be kept or set aside on the raw column before any code is built.
+    """
+    return F.coalesce(as_col(c).rlike("[0-9]"), F.lit(False))
+
+
 def strip_leading_zeros(c: Column | str) -> Column:
     """Drop leading zeros, the way a code read as a number loses them."""
     return F.regexp_replace(as_col(c), r"^0+", "")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
-from flowlens.functions import flow_code, strip_leading_zeros, usd
+from flowlens.functions import flow_code, has_code, strip_leading_zeros, usd
 from flowlens.operators.broadcast import broadcast_if_small, fits_broadcast
 
 FLOW_COLUMNS = ["t", "i", "j", "k", "v", "q"]
@@ -28,9 +28,8 @@ def normalized_flows(trade: DataFrame, parity: bool = False) -> DataFrame:
     code = flow_code("k")
     if parity:
         return trade.withColumn("k", strip_leading_zeros(code)).filter(F.col("k") != "")
-    # A code yields digits exactly when the delivered text holds a digit, so
-    # the test runs on the raw column and the code is built once per kept row.
-    return trade.filter(F.col("k").rlike("[0-9]")).withColumn("k", code)
+    # Testing the raw column builds the code only once per kept row.
+    return trade.filter(has_code("k")).withColumn("k", code)
 
 
 def trade_year_flows(trade: DataFrame, config: ExposureConfig = DEFAULT) -> DataFrame:

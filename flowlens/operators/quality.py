@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions import flow_code
+from flowlens.functions import flow_code, has_code
 from flowlens.operators.broadcast import broadcast_if_small
 
 TRADE_COLUMNS = ["t", "i", "j", "k", "v", "q", "release", "loaded_at"]
@@ -19,16 +19,12 @@ FLOW_KEY = ["t", "i", "j", "k"]
 
 def curated_flows(trade: DataFrame) -> DataFrame:
     """Every row with a usable code, ``k`` replaced by the six-digit flow code."""
-    return (
-        trade.withColumn("k", flow_code("k"))
-        .filter(F.col("k") != "")
-        .select(*TRADE_COLUMNS)
-    )
+    return trade.filter(has_code("k")).withColumn("k", flow_code("k")).select(*TRADE_COLUMNS)
 
 
 def quarantined_rows(trade: DataFrame) -> DataFrame:
     """Rows whose code yields no digits, as delivered, with ``reason``."""
-    return trade.filter(flow_code("k") == "").select(
+    return trade.filter(~has_code("k")).select(
         *TRADE_COLUMNS, F.lit("no_code").alias("reason")
     )
 
@@ -51,17 +47,19 @@ def _version_order(*leading: str) -> F.Column:
     )
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
+def newest_versions(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (t, i, j, k): highest release, then latest load, larger v, q.
 
     A hash aggregate with partial aggregation, so exact repeats and older
-    versions collapse before the shuffle.
+    versions collapse before the shuffle. ``carry`` names further columns that
+    are kept; each must be fixed by the flow key (as the parties' ISO3 codes
+    are) or be part of a finer key (as a matching watchlist entry is).
     """
     return (
-        rows.groupBy(*FLOW_KEY)
+        rows.groupBy(*FLOW_KEY, *carry)
         .agg(F.max_by(F.struct("v", "q", "release", "loaded_at"),
                       _version_order("release", "loaded_at")).alias("w"))
-        .select(*FLOW_KEY, "w.v", "w.q", "w.release", "w.loaded_at")
+        .select(*FLOW_KEY, *carry, "w.v", "w.q", "w.release", "w.loaded_at")
     )
 
 
@@ -120,7 +118,7 @@ def quality_report(trade: DataFrame, countries: DataFrame, max_rows: int) -> Dat
 
     per_release = flagged.groupBy("release").agg(
         count_if(F.lit(True)).alias("rows"),
-        count_if(flow_code("k") == "").alias("no_code"),
+        count_if(~has_code("k")).alias("no_code"),
         count_if(F.trim("k").rlike(r"^[0-9]{1,5}$")).alias("short_code"),
         count_if(F.col("_ki").isNull()).alias("unknown_exporter"),
         count_if(F.col("_kj").isNull()).alias("unknown_importer"),

@@ -116,9 +116,16 @@ def newest_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exposure_by_year(spark: SparkSession, data_dir: str, config: ExposureConfig) -> DataFrame:
     a = analysis(spark, data_dir, config)
-    latest = Q.newest_versions(Q.curated_flows(a.tables.trade))
-    flows = scope_importers(attach_parties(latest, a.tables.countries, config), a.scope, config)
-    return prefix_join(flows, a.watchlist, config).groupBy("t", "importer_iso3").agg(
+    rows = scope_importers(
+        attach_parties(Q.curated_flows(a.tables.trade), a.tables.countries, config), a.scope, config
+    )
+    # All rows of one flow share exporter, importer and code, so they match
+    # the same entries. Matching first (a broadcast join, no shuffle) means
+    # only matched rows are shuffled to pick the newest version, per flow and
+    # entry, instead of every delivered row.
+    pairs = prefix_join(rows, a.watchlist, config)
+    latest = Q.newest_versions(pairs, carry=("importer_iso3", "good", "hs_code"))
+    return latest.groupBy("t", "importer_iso3").agg(
         total(usd("v")).alias("value_usd"), total("q").alias("weight_metric_tons")
     )
 

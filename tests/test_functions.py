@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 
 from compare import norm_rows, sort_key
 from flowlens.config import ExposureConfig
-from flowlens.functions import code_prefix, flow_code, format_measure, norm_text, strip_leading_zeros, total
+from flowlens.functions import (
+    code_prefix, flow_code, format_measure, has_code, norm_text, strip_leading_zeros, total,
+)
 from flowlens.operators import matching as M
 
 
@@ -44,6 +46,14 @@ def test_flow_code_restores_lost_zeros(spark):
     ]
 
 
+def test_has_code_agrees_with_flow_code(spark):
+    values = ["71080", " 71080", "0101.10", "TOTAL", "9999AA", "", None, " ", ".", "a1"]
+    df = one_column(spark, values)
+    rows = df.select(has_code("c").alias("h"), (flow_code("c") != "").alias("f")).collect()
+    assert [r.h for r in rows] == [bool(r.f) for r in rows]
+    assert [r.h for r in rows] == [True, True, True, False, True, False, False, False, False, True]
+
+
 def test_strip_leading_zeros(spark):
     assert apply(spark, strip_leading_zeros, ["071080", "000085", "850000", ""]) == [
         "71080", "85", "850000", "",
