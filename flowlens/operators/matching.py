@@ -102,8 +102,8 @@ def prefix_join(
     When the entries fit the broadcast limit, the join is a broadcast hash
     join on the exporter with ``startswith`` as a residual test: one pass over
     the flows, no shuffle, and the skew of a hot exporter does not matter.
-    Otherwise each flow is expanded into the prefixes of its code (length 1
-    to ``length(k)``) and equi-joined on (exporter, prefix), a shuffle join
+    Otherwise each flow is expanded into the prefixes of its code that have
+    an entry length and equi-joined on (exporter, prefix), a shuffle join
     that adaptive execution can split where keys are skewed.
     """
     side = _entry_side(entries)
@@ -115,11 +115,21 @@ def prefix_join(
 
 
 def exploded_prefix_join(flows: DataFrame, entries: DataFrame) -> DataFrame:
-    """The shuffle form of :func:`prefix_join`, for entries of any size."""
-    expanded = flows.withColumn(
-        "_n", F.explode(F.sequence(F.lit(1), F.length("k")))
-    ).withColumn("hs_code", F.expr("substring(k, 1, _n)"))
-    return expanded.join(_entry_side(entries), ["exporter_iso3", "hs_code"]).drop("_n")
+    """The shuffle form of :func:`prefix_join`, for entries of any size.
+
+    Each flow is expanded only into prefixes of the lengths that entries
+    have, and never longer than its own code, so a short code does not
+    match twice. The distinct lengths are bounded by the longest code (six
+    digits), so reading them to the driver is cheap whatever the entry count.
+    """
+    side = _entry_side(entries)
+    lengths = sorted(r[0] for r in side.select(F.length("hs_code")).distinct().collect() if r[0])
+    expanded = (
+        flows.withColumn("_n", F.explode(F.array(*[F.lit(n) for n in lengths or [1]])))
+        .filter(F.col("_n") <= F.length("k"))
+        .withColumn("hs_code", F.expr("substring(k, 1, _n)"))
+    )
+    return expanded.join(side, ["exporter_iso3", "hs_code"]).drop("_n")
 
 
 def prefix_semi_join(
