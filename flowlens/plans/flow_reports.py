@@ -130,6 +130,69 @@ def watchlist_coverage_by_origin(spark: SparkSession, data_dir: str,
     )
 
 
+def exposure_longest_prefix(spark: SparkSession, data_dir: str,
+                            config: ExposureConfig = DEFAULT) -> DataFrame:
+    """Per importer and good, flagged imports with each flow under one good.
+
+    A flow matched by several entries is attributed to the entry with the
+    longest prefix (the most specific listing); among entries with that same
+    prefix, to the good with the smallest name. Goods then add up to the
+    counted-once total of their importer. Flows are matched as cells, and the
+    pick per cell groups by the cells' own keys, so no shuffle is added.
+    """
+    a = analysis(spark, data_dir, config)
+    pairs = M.prefix_join(a.scoped_cells, a.watchlist, config)
+    best = pairs.groupBy("importer_iso3", "exporter_iso3", "k").agg(
+        F.min_by(
+            F.struct("good", VALUE, WEIGHT, "flow_rows"),
+            F.struct(-F.length("hs_code"), F.col("good")),
+        ).alias("b")
+    )
+    return best.groupBy("importer_iso3", F.col("b.good").alias("good")).agg(
+        total(F.col(f"b.{VALUE}")).alias(VALUE),
+        total(F.col(f"b.{WEIGHT}")).alias(WEIGHT),
+        F.sum("b.flow_rows").cast("bigint").alias("flow_rows"),
+    )
+
+
+def origin_concentration(spark: SparkSession, data_dir: str,
+                         config: ExposureConfig = DEFAULT) -> DataFrame:
+    """Per importer and flagged good, how concentrated its origins are.
+
+    Each flow counts once per good, however many prefixes of that good match
+    it. ``hhi`` is the Herfindahl index of the origins' value shares (1.0 for
+    a single origin, near 0 for many small ones), null when the good's value
+    is 0; ``top_origin_iso3`` is the origin with the most value (ties: the
+    smaller code) and ``top_origin_share`` its share.
+    """
+    a = analysis(spark, data_dir, config)
+    pairs = M.prefix_join(a.scoped_cells, a.watchlist, config)
+    per_good = pairs.groupBy("importer_iso3", "exporter_iso3", "k", "good").agg(
+        F.first(VALUE).alias(VALUE)
+    )
+    per_origin = per_good.groupBy("importer_iso3", "good", "exporter_iso3").agg(
+        total(VALUE).alias(VALUE)
+    )
+    v = F.col(VALUE).cast("double")
+    sums = per_origin.groupBy("importer_iso3", "good").agg(
+        F.count(F.lit(1)).alias("origins"),
+        total(VALUE).alias(VALUE),
+        F.sum(v * v).alias("_sq"),
+        F.sum(v).alias("_sum"),
+        F.min_by(F.struct("exporter_iso3", VALUE), F.struct(-F.col(VALUE), F.col("exporter_iso3"))).alias("top"),
+    )
+    has_value = F.col("_sum") != 0
+    return sums.select(
+        "importer_iso3",
+        "good",
+        F.col("origins").cast("bigint"),
+        VALUE,
+        F.when(has_value, F.col("_sq") / (F.col("_sum") * F.col("_sum"))).alias("hhi"),
+        F.col("top.exporter_iso3").alias("top_origin_iso3"),
+        F.when(has_value, F.col(f"top.{VALUE}").cast("double") / F.col("_sum")).alias("top_origin_share"),
+    )
+
+
 # Sketches ---------------------------------------------------------------------
 
 

@@ -335,6 +335,32 @@ SELECT origin_iso3, good, hs_code FROM watch
 EXCEPT
 SELECT exporter_iso3, good, hs_code FROM pm
 """
+EXPOSURE_LONGEST_PREFIX_SQL = BASE + f"""
+SELECT importer_iso3, good, {_money('value_usd')} AS value_usd,
+       {_money('weight_metric_tons')} AS weight_metric_tons, sum(flow_rows) AS flow_rows
+FROM (
+    SELECT c.importer_iso3, c.exporter_iso3, c.k, c.value_usd, c.weight_metric_tons, c.flow_rows,
+           arg_min(w.good, (-length(w.hs_code), w.good)) AS good
+    FROM cells c JOIN watch w ON w.origin_iso3 = c.exporter_iso3 AND starts_with(c.k, w.hs_code)
+    GROUP BY ALL
+)
+GROUP BY importer_iso3, good
+"""
+ORIGIN_CONCENTRATION_SQL = BASE.rstrip() + f""",
+per_origin AS (
+    SELECT importer_iso3, good, exporter_iso3, {_money('value_usd')} AS value_usd
+    FROM (SELECT DISTINCT c.importer_iso3, c.exporter_iso3, c.k, c.value_usd, w.good
+          FROM cells c JOIN watch w ON w.origin_iso3 = c.exporter_iso3 AND starts_with(c.k, w.hs_code))
+    GROUP BY importer_iso3, good, exporter_iso3
+)
+SELECT importer_iso3, good, count(*) AS origins, {_money('value_usd')} AS value_usd,
+       CASE WHEN sum(value_usd::DOUBLE) <> 0
+            THEN sum(value_usd::DOUBLE * value_usd::DOUBLE) / (sum(value_usd::DOUBLE) * sum(value_usd::DOUBLE)) END AS hhi,
+       arg_min(exporter_iso3, (-value_usd, exporter_iso3)) AS top_origin_iso3,
+       CASE WHEN sum(value_usd::DOUBLE) <> 0
+            THEN max(value_usd)::DOUBLE / sum(value_usd::DOUBLE) END AS top_origin_share
+FROM per_origin GROUP BY importer_iso3, good
+"""
 WATCHLIST_COVERAGE_BY_ORIGIN_SQL = BASE + f"""
 SELECT o.origin_iso3,
        (SELECT count(DISTINCT Good) FROM resolved r WHERE r.country_iso3 = o.origin_iso3) AS listed_goods,

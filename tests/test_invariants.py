@@ -84,3 +84,22 @@ def test_normalizers_are_idempotent(spark, data_dir):
     codes = spark.read.parquet(f"{data_dir}/goods_codes.parquet")
     once = codes.select(code_prefix("HTS_code_US").alias("a")).select("a", code_prefix("a").alias("b"))
     assert once.filter(F.col("a") != F.col("b")).count() == 0
+
+
+def test_longest_prefix_adds_up_to_counted_once(spark, data_dir):
+    by_good = flow_reports.exposure_longest_prefix(spark, data_dir).groupBy("importer_iso3").agg(
+        F.sum("value_usd").alias("v"), F.sum("weight_metric_tons").alias("w"), F.sum("flow_rows").alias("n")
+    )
+    once = flow_reports.exposure_counted_once(spark, data_dir)
+    assert rows_of(by_good) == rows_of(once.select("importer_iso3", "value_usd", "weight_metric_tons", "flow_rows"))
+
+
+def test_origin_concentration_is_a_share(spark, data_dir):
+    df = flow_reports.origin_concentration(spark, data_dir)
+    assert df.count() > 0
+    bad = df.filter(
+        (F.col("hhi") <= 0) | (F.col("hhi") > 1.000000001)
+        | (F.col("top_origin_share") < F.col("hhi") - 1e-9)
+        | ((F.col("origins") == 1) & F.col("hhi").isNotNull() & (F.abs(F.col("hhi") - 1) > 1e-9))
+    )
+    assert bad.count() == 0

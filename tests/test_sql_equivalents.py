@@ -64,6 +64,8 @@ CASES = {
     "unmatched_watchlist": (flow_reports.unmatched_watchlist, S.UNMATCHED_WATCHLIST_SQL),
     "watchlist_coverage_by_origin": (flow_reports.watchlist_coverage_by_origin,
                                      S.WATCHLIST_COVERAGE_BY_ORIGIN_SQL),
+    "exposure_longest_prefix": (flow_reports.exposure_longest_prefix, S.EXPOSURE_LONGEST_PREFIX_SQL),
+    "origin_concentration": (flow_reports.origin_concentration, S.ORIGIN_CONCENTRATION_SQL),
     "nonempty_checks": (jobs.nonempty_checks, S.NONEMPTY_CHECKS_SQL),
     "trade_quarantine": (delivery.trade_quarantine, S.TRADE_QUARANTINE_SQL),
     "ingest_trade_flows": (delivery.ingest_trade_flows, S.INGEST_TRADE_FLOWS_SQL),
