@@ -132,6 +132,15 @@ def bloc_exposure(exposure: DataFrame, members: DataFrame | None, label: str,
     )
 
 
+def by_bloc(exposure: DataFrame, labels: DataFrame, config: ExposureConfig = DEFAULT) -> DataFrame:
+    """Exposure rows repeated once per bloc of their importer, in column ``bloc``.
+
+    ``labels`` has ``importer_iso3, bloc``. Reports over several blocs then
+    aggregate once by ``bloc`` instead of computing each bloc on its own.
+    """
+    return exposure.join(broadcast_if_small(labels, config.broadcast_row_limit), "importer_iso3")
+
+
 def bloc_summary(bloc_rows: DataFrame, label: str) -> DataFrame:
     """Always one row: truncated total value, total weight and the top good.
 

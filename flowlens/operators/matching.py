@@ -123,13 +123,27 @@ def exploded_prefix_join(flows: DataFrame, entries: DataFrame) -> DataFrame:
     digits), so reading them to the driver is cheap whatever the entry count.
     """
     side = _entry_side(entries)
-    lengths = sorted(r[0] for r in side.select(F.length("hs_code")).distinct().collect() if r[0])
-    expanded = (
+    expanded = expand_prefixes(flows, prefix_lengths(side, "hs_code"), "hs_code")
+    return expanded.join(side, ["exporter_iso3", "hs_code"])
+
+
+def prefix_lengths(codes: DataFrame, column: str) -> list[int]:
+    """Distinct non-zero lengths of ``column``, a handful at most for codes."""
+    return sorted(r[0] for r in codes.select(F.length(column)).distinct().collect() if r[0])
+
+
+def expand_prefixes(flows: DataFrame, lengths: list[int], name: str) -> DataFrame:
+    """One row per flow and prefix of ``k`` of each length in ``lengths``.
+
+    Lengths above the code's own length are skipped, so a short code never
+    yields the same prefix twice. The prefix is in column ``name``.
+    """
+    return (
         flows.withColumn("_n", F.explode(F.array(*[F.lit(n) for n in lengths or [1]])))
         .filter(F.col("_n") <= F.length("k"))
-        .withColumn("hs_code", F.expr("substring(k, 1, _n)"))
+        .withColumn(name, F.expr("substring(k, 1, _n)"))
+        .drop("_n")
     )
-    return expanded.join(side, ["exporter_iso3", "hs_code"]).drop("_n")
 
 
 def prefix_semi_join(

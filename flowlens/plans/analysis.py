@@ -169,6 +169,18 @@ class ExposureAnalysis:
     def wide_bloc(self) -> DataFrame:
         return X.bloc_exposure(self.exposure, None, self.config.wide_label, self.config)
 
+    @cached_property
+    def bloc_labels(self) -> DataFrame:
+        """(importer_iso3, bloc): the EU label for EU members (every in-scope
+        importer with parity on) and the wide label for every in-scope importer."""
+        scope = self.scope.select(F.col("iso3").alias("importer_iso3"))
+        eu = scope if self.config.parity else self.eu_members.select(F.col("iso3").alias("importer_iso3"))
+        return (
+            eu.withColumn("bloc", F.lit(self.config.eu_label))
+            .unionByName(scope.withColumn("bloc", F.lit(self.config.wide_label)))
+            .distinct()
+        )
+
     @cached_property
     def eu_summary(self) -> DataFrame:
         return X.bloc_summary(self.eu_bloc, self.config.eu_label)

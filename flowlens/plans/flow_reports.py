@@ -215,9 +215,10 @@ def approx_distinct_exporters_per_good(spark: SparkSession, data_dir: str,
 
     A flow carries a good when its code starts with one of the good's code
     prefixes, whatever the exporter. Flows are first reduced to counts per
-    (exporter, code); the distinct codes are expanded into their prefixes and
-    equi-joined to the (good, prefix) pairs, so no flow is compared with
-    every prefix.
+    (exporter, code); each such key is expanded into its prefixes of the
+    listed lengths and equi-joined to the (good, prefix) pairs, so no flow is
+    compared with every prefix, and a key is counted once per good however
+    many of the good's prefixes it starts with. The trade table is read once.
     """
     a = analysis(spark, data_dir, config)
     goods = a.watchlist.select(norm_text("good").alias("good_norm")).distinct()
@@ -225,15 +226,13 @@ def approx_distinct_exporters_per_good(spark: SparkSession, data_dir: str,
         "good_norm", F.col("hs6").alias("prefix")
     )
     per_code = a.flows.groupBy("exporter_iso3", "k").agg(F.count(F.lit(1)).alias("n"))
-    codes = per_code.select("k").distinct()
     carried = (
-        codes.withColumn("_len", F.explode(F.sequence(F.lit(1), F.length("k"))))
-        .withColumn("prefix", F.expr("substring(k, 1, _len)"))
+        M.expand_prefixes(per_code, M.prefix_lengths(prefixes, "prefix"), "prefix")
         .join(broadcast_if_small(prefixes, config.broadcast_row_limit), "prefix")
-        .select("k", "good_norm")
-        .distinct()
+        .groupBy("exporter_iso3", "k", "good_norm")
+        .agg(F.first("n").alias("n"))
     )
-    sums = per_code.join(carried, "k").groupBy("good_norm").agg(
+    sums = carried.groupBy("good_norm").agg(
         F.sum("n").cast("bigint").alias("flow_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("exporter_iso3", HLL_LG_K)).alias("exporters"),
     )

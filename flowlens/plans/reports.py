@@ -259,9 +259,8 @@ def top_origins_per_importer(spark: SparkSession, data_dir: str, config: Exposur
 def bloc_good_totals(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Exposure per good of the EU bloc and of the EU plus EFTA bloc, no limit."""
     a = analysis(spark, data_dir, config)
-    return X.sum_by(a.eu_bloc, "importer_iso3", "good").unionByName(
-        X.sum_by(a.wide_bloc, "importer_iso3", "good")
-    ).withColumnRenamed("importer_iso3", "bloc").select("bloc", "good", X.VALUE, X.WEIGHT)
+    rows = X.by_bloc(a.exposure, a.bloc_labels, config)
+    return X.sum_by(rows, "bloc", "good").select("bloc", "good", X.VALUE, X.WEIGHT)
 
 
 def bloc_exposure_by_origin(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
@@ -269,9 +268,7 @@ def bloc_exposure_by_origin(spark: SparkSession, data_dir: str, config: Exposure
     from pyspark.sql import Window
 
     a = analysis(spark, data_dir, config)
-    rows = X.sum_by(a.eu_bloc, "importer_iso3", "exporter_iso3").unionByName(
-        X.sum_by(a.wide_bloc, "importer_iso3", "exporter_iso3")
-    ).withColumnRenamed("importer_iso3", "bloc")
+    rows = X.sum_by(X.by_bloc(a.exposure, a.bloc_labels, config), "bloc", "exporter_iso3")
     bloc_total = F.sum(X.VALUE).over(Window.partitionBy("bloc"))
     return rows.select(
         "bloc",
