@@ -26,6 +26,10 @@ class ExposureConfig:
     # Largest small side, in rows, that is broadcast to every task. Larger
     # sides are joined with a shuffle instead.
     broadcast_row_limit: int = 2_000_000
+    # Whether every side derived from the small input tables (countries,
+    # listings, code map, blocs, overrides) is known to fit the limit. None
+    # means unknown: each side is then counted before it is broadcast.
+    dimensions_fit: bool | None = None
 
     def with_parity(self, parity: bool = True) -> "ExposureConfig":
         return replace(self, parity=parity)

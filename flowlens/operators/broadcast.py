@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +24,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     under adaptive execution, may still broadcast it once real sizes are known).
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_dimension(df: DataFrame, config) -> bool:
+    """Like :func:`fits_broadcast` for a side derived from the small inputs.
+
+    When the inputs' sizes already prove every such side fits
+    (``config.dimensions_fit``), no rows are counted.
+    """
+    return bool(config.dimensions_fit) or fits_broadcast(df, config.broadcast_row_limit)
+
+
+def broadcast_dimension(df: DataFrame, config) -> DataFrame:
+    """Like :func:`broadcast_if_small` for a side derived from the small inputs."""
+    return F.broadcast(df) if fits_dimension(df, config) else df
+
+
+def capped_row_counts(tables: dict[str, DataFrame], cap: int) -> dict[str, int]:
+    """Row counts of several tables, each counted up to ``cap + 1``, in one job."""
+    parts = [
+        df.limit(cap + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
+        for name, df in tables.items()
+    ]
+    return {r["table"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}

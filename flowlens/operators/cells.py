@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import total, usd
-from flowlens.operators.broadcast import broadcast_if_small, fits_broadcast
+from flowlens.operators.broadcast import broadcast_if_small, fits_dimension
 from flowlens.operators.matching import entries_per_code
 
 VALUE = "value_usd"
@@ -46,7 +46,7 @@ def cells_with_entries(
     side = entries.distinct().select(
         F.col("origin_iso3").alias("_origin"), F.col("hs_code").alias("_prefix")
     )
-    if fits_broadcast(side, config.broadcast_row_limit):
+    if fits_dimension(side, config):
         cond = (F.col("exporter_iso3") == F.col("_origin")) & F.col("k").startswith(F.col("_prefix"))
         return (
             cells.join(F.broadcast(side), cond, "left")

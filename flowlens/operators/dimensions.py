@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import code_prefix, norm_text
-from flowlens.operators.broadcast import broadcast_if_small
+from flowlens.operators.broadcast import broadcast_dimension
 
 
 def _offered_aliases(countries: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def resolved_listings(
         "Country", "Good", norm_text("Country").alias("country_norm")
     )
     return flagged.join(
-        broadcast_if_small(lookup, config.broadcast_row_limit), "country_norm", "left"
+        broadcast_dimension(lookup, config), "country_norm", "left"
     ).select("Country", "Good", "country_norm", "country_iso3")
 
 
@@ -185,7 +185,7 @@ def watchlist_entries(
         F.col("Good").alias("good"),
         norm_text("Good").alias("good_norm"),
     )
-    codes = broadcast_if_small(clean_map, config.broadcast_row_limit)
+    codes = broadcast_dimension(clean_map, config)
     return listed.join(codes, "good_norm").select(
         "origin_iso3", "good", F.col("hs6").alias("hs_code")
     )

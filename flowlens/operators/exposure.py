@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import as_measure, total, usd, whole_units
-from flowlens.operators.broadcast import broadcast_if_small
+from flowlens.operators.broadcast import broadcast_dimension
 
 VALUE = "value_usd"
 WEIGHT = "weight_metric_tons"
@@ -32,9 +32,9 @@ def aggregate_exposure(
     sums = matches.groupBy("importer_iso3", "exporter_iso3", "good", "hs_code").agg(
         total(usd("v")).alias(VALUE), total("q").alias(WEIGHT)
     )
-    members = broadcast_if_small(
+    members = broadcast_dimension(
         efta.select(F.col("iso3").alias("exporter_iso3"), F.lit(True).alias("_efta")).distinct(),
-        config.broadcast_row_limit,
+        config,
     )
     return (
         sums.join(members, "exporter_iso3", "left")
@@ -120,9 +120,8 @@ def bloc_exposure(exposure: DataFrame, members: DataFrame | None, label: str,
     """
     rows = exposure
     if members is not None:
-        keep = broadcast_if_small(
-            members.select(F.col("iso3").alias("importer_iso3")).distinct(),
-            config.broadcast_row_limit,
+        keep = broadcast_dimension(
+            members.select(F.col("iso3").alias("importer_iso3")).distinct(), config
         )
         rows = rows.join(keep, "importer_iso3", "left_semi")
     return (
@@ -138,7 +137,7 @@ def by_bloc(exposure: DataFrame, labels: DataFrame, config: ExposureConfig = DEF
     ``labels`` has ``importer_iso3, bloc``. Reports over several blocs then
     aggregate once by ``bloc`` instead of computing each bloc on its own.
     """
-    return exposure.join(broadcast_if_small(labels, config.broadcast_row_limit), "importer_iso3")
+    return exposure.join(broadcast_dimension(labels, config), "importer_iso3")
 
 
 def bloc_summary(bloc_rows: DataFrame, label: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import flow_code, has_code, strip_leading_zeros, usd
-from flowlens.operators.broadcast import broadcast_if_small, fits_broadcast
+from flowlens.operators.broadcast import broadcast_dimension, fits_dimension
 
 FLOW_COLUMNS = ["t", "i", "j", "k", "v", "q"]
 PARTY_COLUMNS = FLOW_COLUMNS + ["exporter_iso3", "importer_iso3"]
@@ -50,9 +50,7 @@ def attach_parties(
     Codes are matched as numbers (ISO3 is not unique across codes). The
     country table has one row per code, so the inner joins never repeat a flow.
     """
-    codes = broadcast_if_small(
-        countries.select("country_code", "country_iso3"), config.broadcast_row_limit
-    )
+    codes = broadcast_dimension(countries.select("country_code", "country_iso3"), config)
     exporters = codes.select(F.col("country_code").alias("i"), F.col("country_iso3").alias("exporter_iso3"))
     importers = codes.select(F.col("country_code").alias("j"), F.col("country_iso3").alias("importer_iso3"))
     return flows.join(exporters, "i").join(importers, "j")
@@ -69,9 +67,7 @@ def scope_importers(
     flows: DataFrame, scope: DataFrame, config: ExposureConfig = DEFAULT
 ) -> DataFrame:
     """Keep flows whose importer is in ``scope`` (a table with column ``iso3``)."""
-    members = broadcast_if_small(
-        scope.select(F.col("iso3").alias("importer_iso3")).distinct(), config.broadcast_row_limit
-    )
+    members = broadcast_dimension(scope.select(F.col("iso3").alias("importer_iso3")).distinct(), config)
     return flows.join(members, "importer_iso3", "left_semi").select(*flows.columns)
 
 
@@ -79,7 +75,7 @@ def flows_touching(
     flows: DataFrame, listed: DataFrame, config: ExposureConfig = DEFAULT
 ) -> DataFrame:
     """Flows whose exporter or importer is in ``listed`` (column ``iso3``), once each."""
-    names = broadcast_if_small(listed.select("iso3").distinct(), config.broadcast_row_limit)
+    names = broadcast_dimension(listed.select("iso3").distinct(), config)
     as_exporter = names.select(F.col("iso3").alias("exporter_iso3"), F.lit(True).alias("_exp"))
     as_importer = names.select(F.col("iso3").alias("importer_iso3"), F.lit(True).alias("_imp"))
     return (
@@ -107,7 +103,7 @@ def prefix_join(
     that adaptive execution can split where keys are skewed.
     """
     side = _entry_side(entries)
-    if fits_broadcast(side, config.broadcast_row_limit):
+    if fits_dimension(side, config):
         return flows.join(F.broadcast(side), "exporter_iso3").filter(
             F.col("k").startswith(F.col("hs_code"))
         )
@@ -158,7 +154,7 @@ def prefix_semi_join(
     are semi-joined to the matching keys.
     """
     side = _entry_side(entries)
-    if fits_broadcast(side, config.broadcast_row_limit):
+    if fits_dimension(side, config):
         cond = (flows["exporter_iso3"] == side["exporter_iso3"]) & flows["k"].startswith(
             side["hs_code"]
         )

@@ -8,6 +8,7 @@ runs until an action is called on one of them.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,45 @@ from flowlens.operators import cells as C
 from flowlens.operators import dimensions as D
 from flowlens.operators import exposure as X
 from flowlens.operators import matching as M
+from flowlens.operators.broadcast import capped_row_counts
 from flowlens.sources import TradeTables
 
 
+def dimensions_fit(tables: TradeTables, max_rows: int) -> bool:
+    """True when every side derived from the small inputs has at most ``max_rows`` rows.
+
+    The bounds follow from the joins: aliases are at most three per country
+    plus the overrides; a resolved listing joins one alias, so the listed
+    countries and flagged listings are at most the listings; watchlist entries
+    are at most listings times code-map rows; scopes and bloc labels are at
+    most twice the bloc rows. The five inputs are counted in one job, each
+    only up to ``max_rows + 1`` rows.
+    """
+    n = capped_row_counts(
+        {
+            "countries": tables.countries,
+            "listings": tables.listings,
+            "code_map": tables.code_map,
+            "blocs": tables.blocs,
+            "overrides": tables.overrides,
+        },
+        max_rows,
+    )
+    bounds = [
+        3 * n["countries"] + n["overrides"],
+        n["listings"] * n["code_map"],
+        2 * n["blocs"],
+    ]
+    return all(n[t] <= max_rows for t in n) and max(bounds) <= max_rows
+
+
 class ExposureAnalysis:
     """All intermediate and final tables of one exposure analysis."""
 
     def __init__(self, tables: TradeTables, config: ExposureConfig = DEFAULT):
         self.tables = tables
+        if config.dimensions_fit is None:
+            config = replace(config, dimensions_fit=dimensions_fit(tables, config.broadcast_row_limit))
         self.config = config
 
     def reusing(self, **frames: DataFrame) -> "ExposureAnalysis":

@@ -14,7 +14,7 @@ from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import norm_text, total, usd
 from flowlens.operators import exposure as X
 from flowlens.operators import matching as M
-from flowlens.operators.broadcast import broadcast_if_small
+from flowlens.operators.broadcast import broadcast_dimension
 from flowlens.plans.reports import analysis
 
 VALUE = X.VALUE
@@ -228,7 +228,7 @@ def approx_distinct_exporters_per_good(spark: SparkSession, data_dir: str,
     per_code = a.flows.groupBy("exporter_iso3", "k").agg(F.count(F.lit(1)).alias("n"))
     carried = (
         M.expand_prefixes(per_code, M.prefix_lengths(prefixes, "prefix"), "prefix")
-        .join(broadcast_if_small(prefixes, config.broadcast_row_limit), "prefix")
+        .join(broadcast_dimension(prefixes, a.config), "prefix")
         .groupBy("exporter_iso3", "k", "good_norm")
         .agg(F.first("n").alias("n"))
     )

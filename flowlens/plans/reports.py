@@ -15,7 +15,7 @@ from flowlens.functions import total, usd
 from flowlens.operators import dimensions as D
 from flowlens.operators import exposure as X
 from flowlens.operators import matching as M
-from flowlens.operators.broadcast import broadcast_if_small
+from flowlens.operators.broadcast import broadcast_dimension
 from flowlens.plans.analysis import ExposureAnalysis
 from flowlens.sources import TradeTables
 
@@ -288,7 +288,7 @@ def global_importer_exposure(spark: SparkSession, data_dir: str, config: Exposur
         total(usd("v")).alias(X.VALUE), total("q").alias(X.WEIGHT)
     )
     scope = a.scope.select(F.col("iso3").alias("importer_iso3"), F.lit(True).alias("_s"))
-    scope = broadcast_if_small(scope, config.broadcast_row_limit)
+    scope = broadcast_dimension(scope, a.config)
     return sums.join(scope, "importer_iso3", "left").select(
         "importer_iso3", X.VALUE, X.WEIGHT, F.coalesce("_s", F.lit(False)).alias("in_scope")
     )

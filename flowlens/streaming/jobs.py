@@ -31,9 +31,9 @@ from flowlens.functions import total, usd
 from flowlens.operators import exposure as X
 from flowlens.operators import matching as M
 from flowlens.operators import quality as Q
-from flowlens.operators.broadcast import broadcast_if_small
+from flowlens.operators.broadcast import broadcast_dimension
 from flowlens.plans.analysis import ExposureAnalysis
-from flowlens.plans.delivery import merge_releases, read_curated
+from flowlens.plans.delivery import merge_releases
 from flowlens.sources import TradeTables, read_input
 from flowlens.sources.schemas import TRADE_FLOWS
 
@@ -154,9 +154,7 @@ def start_bloc_summary(
     members = None if config.parity else analysis.eu_members
     rows = analysis.prefix_matches
     if members is not None:
-        keep = broadcast_if_small(
-            members.select(F.col("iso3").alias("importer_iso3")), config.broadcast_row_limit
-        )
+        keep = broadcast_dimension(members.select(F.col("iso3").alias("importer_iso3")), config)
         rows = rows.join(keep, "importer_iso3", "left_semi")
     sums = rows.groupBy("good").agg(total(usd("v")).alias(X.VALUE), total("q").alias(X.WEIGHT))
 

@@ -10,7 +10,6 @@ checkpoint and finds nothing new to add.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.plans.delivery import read_curated
