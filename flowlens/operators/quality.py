@@ -63,6 +63,18 @@ def newest_versions(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def newest_per_release(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (t, i, j, k, release): latest load, then larger v, then larger q.
+
+    ``carry`` works as in :func:`newest_versions`.
+    """
+    return (
+        rows.groupBy(*FLOW_KEY, "release", *carry)
+        .agg(F.max_by(F.struct("v", "q", "loaded_at"), _version_order("loaded_at")).alias("w"))
+        .select(*FLOW_KEY, "release", *carry, "w.v", "w.q", "w.loaded_at")
+    )
+
+
 def release_restatements(curated: DataFrame) -> DataFrame:
     """Flows whose value or weight differ between their two newest releases."""
     per_release = (

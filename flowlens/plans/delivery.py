@@ -146,3 +146,22 @@ def exposure_year_change(spark: SparkSession, data_dir: str, config: ExposureCon
     ).withColumn(
         "change_usd", (F.col(f"value_{to_year}_usd") - F.col(f"value_{from_year}_usd")).cast("decimal(38,3)")
     )
+
+
+def exposure_by_release(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
+    """Flagged exposure per release, year and in-scope importer, each release on its own.
+
+    Within a release the newest load of each flow counts. Comparing a year's
+    rows across releases shows how restated values move the exposure totals.
+    As in :func:`exposure_by_year`, flows are matched before versions are
+    picked, so only matched rows are shuffled.
+    """
+    a = analysis(spark, data_dir, config)
+    rows = scope_importers(
+        attach_parties(Q.curated_flows(a.tables.trade), a.tables.countries, a.config), a.scope, a.config
+    )
+    pairs = prefix_join(rows, a.watchlist, a.config)
+    latest = Q.newest_per_release(pairs, carry=("importer_iso3", "good", "hs_code"))
+    return latest.groupBy("release", "t", "importer_iso3").agg(
+        total(usd("v")).alias("value_usd"), total("q").alias("weight_metric_tons")
+    )

@@ -462,6 +462,22 @@ SELECT importer_iso3, {_money('CASE WHEN t = 2023 THEN value_usd END')} AS value
 FROM by_year WHERE t IN (2023, 2024) GROUP BY importer_iso3
 """
 
+EXPOSURE_BY_RELEASE_SQL = BASE.rstrip() + f""",
+per_release AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY t, i, j, k, release
+               ORDER BY loaded_at DESC, v DESC NULLS LAST, q DESC NULLS LAST) AS rn
+        FROM ({INGEST_TRADE_FLOWS_SQL})) WHERE rn = 1
+),
+release_flows AS (
+    SELECT f.release, f.t, f.k, f.v, f.q, e.country_iso3 AS exporter_iso3, m.country_iso3 AS importer_iso3
+    FROM per_release f JOIN country_codes e ON e.country_code = f.i JOIN country_codes m ON m.country_code = f.j
+    WHERE m.country_iso3 IN (SELECT iso3 FROM scope)
+)
+SELECT f.release, f.t, f.importer_iso3, {_money('f.v * 1000')} AS value_usd, {_money('f.q')} AS weight_metric_tons
+FROM release_flows f JOIN watch w ON w.origin_iso3 = f.exporter_iso3 AND starts_with(f.k, w.hs_code)
+GROUP BY f.release, f.t, f.importer_iso3
+"""
 READ_COUNTRY_CODES_SQL = "SELECT country_code, country_name, country_iso2, country_iso3 FROM country_codes"
 READ_GOODS_LIST_SQL = "SELECT Country, Good, Child_Labor, Forced_Labor, Forced_Child_Labor FROM goods_list"
 READ_CODE_MAP_SQL = "SELECT Good, HTS_code_US FROM goods_codes"

@@ -40,6 +40,7 @@ YEAR_REPORTS = {
 
 ALL_YEARS = {
     "exposure_by_year": delivery.exposure_by_year,
+    "exposure_by_release": delivery.exposure_by_release,
     "trade_quality_report": delivery.trade_quality_report,
     "duplicate_trade_rows": delivery.duplicate_trade_rows,
     "release_restatements": delivery.release_restatements,

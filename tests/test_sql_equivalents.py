@@ -75,6 +75,7 @@ CASES = {
     "trade_quality_report": (delivery.trade_quality_report, S.TRADE_QUALITY_REPORT_SQL),
     "exposure_by_year": (delivery.exposure_by_year, S.EXPOSURE_BY_YEAR_SQL),
     "exposure_year_change": (delivery.exposure_year_change, S.EXPOSURE_YEAR_CHANGE_SQL),
+    "exposure_by_release": (delivery.exposure_by_release, S.EXPOSURE_BY_RELEASE_SQL),
     "read_country_codes": (jobs.read_country_codes, S.READ_COUNTRY_CODES_SQL),
     "read_goods_list": (jobs.read_goods_list, S.READ_GOODS_LIST_SQL),
     "read_code_map": (jobs.read_code_map, S.READ_CODE_MAP_SQL),
