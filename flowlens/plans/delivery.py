@@ -18,7 +18,7 @@ from flowlens.operators import quality as Q
 from flowlens.operators.matching import attach_parties, prefix_join, scope_importers
 from flowlens.plans.reports import analysis
 from flowlens.operators.broadcast import broadcast_if_small
-from flowlens.sources import read_input, work_folder, write_table
+from flowlens.sources import read_input, run_folder, write_table
 from flowlens.sources.schemas import TRADE_FLOWS
 
 
@@ -40,10 +40,10 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 def ingest_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered flows into the curated table and the quarantine; return the curated rows.
 
-    Both tables live below the session's shared folder and are replaced on
-    every run.
+    Both tables are written to a new run folder below the session's shared
+    folder.
     """
-    root = work_folder(spark, data_dir, "ingest")
+    root = run_folder(spark, data_dir, "ingest")
     ingest(_trade(spark, data_dir), f"{root}/curated_flows", f"{root}/quarantine")
     return read_curated(spark, f"{root}/curated_flows")
 
@@ -102,10 +102,10 @@ def merge_releases(spark: SparkSession, rows: DataFrame, table_path: str,
 def merge_trade_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each (year, exporter, importer, product) flow, as merged.
 
-    The delivered rows are merged into the newest-version table kept below
-    the session's shared folder; running again changes nothing.
+    The delivered rows are merged into a newest-version table in a new run
+    folder below the session's shared folder.
     """
-    path = work_folder(spark, data_dir, "latest_flows")
+    path = run_folder(spark, data_dir, "latest_flows")
     return merge_releases(spark, _trade(spark, data_dir), path)
 
 

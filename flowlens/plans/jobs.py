@@ -2,8 +2,8 @@
 
 ``run_exposure_reports`` is what a scheduler calls: it reads the inputs with
 declared schemas, stops at the first failed emptiness check, writes the list
-of unresolved listing countries and the nine CSV reports (replacing earlier
-output), and returns how many rows each report has.
+of unresolved listing countries and the nine CSV reports into a folder that
+must not exist yet, and returns how many rows each report has.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from flowlens.config import DEFAULT, PARITY, ExposureConfig
 from flowlens.functions import format_measure, norm_text
 from flowlens.plans.analysis import ExposureAnalysis
 from flowlens.plans.reports import analysis
-from flowlens.sources import read_input, work_folder, write_csv_report
+from flowlens.sources import read_input, run_folder, write_csv_report
 
 log = logging.getLogger(__name__)
 
@@ -125,19 +125,19 @@ def run_exposure_reports(
 
 
 def exposure_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch job in default mode, writing below the session's shared folder."""
-    return run_exposure_reports(spark, data_dir, work_folder(spark, data_dir, "reports"), DEFAULT)
+    """The batch job in default mode, writing a new run folder below the shared folder."""
+    return run_exposure_reports(spark, data_dir, run_folder(spark, data_dir, "reports"), DEFAULT)
 
 
 def parity_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job in parity mode, reproducing the published numbers."""
-    return run_exposure_reports(spark, data_dir, work_folder(spark, data_dir, "reports_parity"), PARITY)
+    return run_exposure_reports(spark, data_dir, run_folder(spark, data_dir, "reports_parity"), PARITY)
 
 
 def formatted_matched_flows(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Matched flows with measures as report text; also written as CSV."""
     report = format_report(analysis(spark, data_dir, config).matched_flows).checkpoint()
-    write_csv_report(report, work_folder(spark, data_dir, "formatted/matched_flows"))
+    write_csv_report(report, run_folder(spark, data_dir, "formatted/matched_flows"))
     return report
 
 
@@ -145,7 +145,7 @@ def formatted_importer_summary(spark: SparkSession, data_dir: str,
                                config: ExposureConfig = DEFAULT) -> DataFrame:
     """Importer summary with measures as report text; also written as CSV."""
     report = format_report(analysis(spark, data_dir, config).importer_summary).checkpoint()
-    write_csv_report(report, work_folder(spark, data_dir, "formatted/importer_summary"), single_file=True)
+    write_csv_report(report, run_folder(spark, data_dir, "formatted/importer_summary"), single_file=True)
     return report
 
 

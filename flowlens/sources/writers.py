@@ -1,8 +1,14 @@
-"""Sinks: CSV reports and Parquet tables, always replacing earlier output."""
+"""Sinks: CSV reports and Parquet tables, each written to a folder of its own.
+
+Writers never replace what is already at a path: a job writes every run
+into a new run folder, so earlier outputs stay as they were.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,19 +24,19 @@ CSV_WRITE_OPTIONS = {
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header, replacing what is at ``path``.
+    """Write ``df`` as CSV with a header to ``path``, which must not exist yet.
 
     ``single_file`` merges an already ordered, small report into one file;
     ``coalesce`` keeps the order of the sorted partitions. Large reports are
     written by every task in parallel, their part files in sort order.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing what is at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to ``path``, which must not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,3 +66,13 @@ def work_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_folder(spark)}/flowlens/{key}/{name}"
+
+
+def run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new, empty folder for one run of job ``name`` on ``data_dir``.
+
+    Named by the start time and a random suffix below :func:`work_folder`, so
+    runs sort by time and never write into each other's output.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return f"{work_folder(spark, data_dir, name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -12,7 +12,8 @@ left off: every input row is counted once.
 * :func:`start_importer_exposure` and :func:`start_bloc_summary` keep running
   sums per (importer, good) or per good in the state store. The state is
   bounded by the dimension tables, not by trade, so the whole result is
-  emitted each batch and replaces the previous one.
+  written each batch, into a folder per batch; :func:`read_published` reads
+  the newest one.
 * :func:`start_release_upsert` merges each batch into the newest-version
   table. The merge rule is deterministic, so replaying a batch after a
   failure, or receiving a row twice, leaves the table unchanged.
@@ -111,8 +112,17 @@ def _running_good_totals(analysis: ExposureAnalysis, keys: list[str]) -> DataFra
     )
 
 
-def _replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _publish(df: DataFrame, path: str, batch_id: int) -> None:
+    # Each batch writes the whole current result to a folder of its own; a
+    # batch replayed after a failure rewrites only the folder of that batch.
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result written by a running-total job at ``path``."""
+    batches = spark.read.parquet(path)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
 def start_importer_exposure(
@@ -132,7 +142,7 @@ def start_importer_exposure(
             F.col(X.WEIGHT).alias("total_weight_metric_tons"),
         )
         top = X.top_good_per_importer(batch)
-        _replace_table(totals.join(top, "importer_iso3", "left"), output_path)
+        _publish(totals.join(top, "importer_iso3", "left"), output_path, batch_id)
 
     writer = (
         sums.writeStream.outputMode("complete")
@@ -159,7 +169,7 @@ def start_bloc_summary(
     sums = rows.groupBy("good").agg(total(usd("v")).alias(X.VALUE), total("q").alias(X.WEIGHT))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _replace_table(X.bloc_summary(batch, config.eu_label), output_path)
+        _publish(X.bloc_summary(batch, config.eu_label), output_path, batch_id)
 
     writer = (
         sums.writeStream.outputMode("complete")

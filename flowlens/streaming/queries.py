@@ -49,7 +49,7 @@ def stream_importer_exposure(spark: SparkSession, data_dir: str, config: Exposur
     root = _folder(spark, data_dir, "importer_exposure")
     J.start_importer_exposure(_analysis(spark, data_dir, config), f"{root}/output",
                               f"{root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/output").orderBy("importer_iso3")
+    return J.read_published(spark, f"{root}/output").orderBy("importer_iso3")
 
 
 def stream_bloc_summary(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_bloc_summary(spark: SparkSession, data_dir: str, config: ExposureConf
     root = _folder(spark, data_dir, "bloc_summary")
     J.start_bloc_summary(_analysis(spark, data_dir, config), f"{root}/output",
                          f"{root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/output")
+    return J.read_published(spark, f"{root}/output")
 
 
 def stream_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def test_importer_exposure_stream_resumes(spark, sf0001, delivery_files, run_dir
         a = J.streaming_analysis(spark, sf0001, landing, max_files_per_trigger=1)
         J.start_importer_exposure(a, out, ckpt).awaitTermination()
         want = batch_analysis(spark, sf0001, landed_trade(spark, landing)).importer_summary
-        assert_same_rows(spark.read.parquet(out), want)
+        assert_same_rows(J.read_published(spark, out), want)
 
 
 def test_bloc_summary_stream_resumes(spark, sf0001, delivery_files, run_dir):
@@ -131,7 +131,7 @@ def test_bloc_summary_stream_resumes(spark, sf0001, delivery_files, run_dir):
         a = J.streaming_analysis(spark, sf0001, landing)
         J.start_bloc_summary(a, out, ckpt).awaitTermination()
         want = batch_analysis(spark, sf0001, landed_trade(spark, landing)).eu_summary
-        got = spark.read.parquet(out)
+        got = J.read_published(spark, out)
         assert got.count() == 1
         assert_same_rows(got, want)
 
