@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.sharding import interleaved_shards
 from flowlens.llm.tables import passing_folder
@@ -49,3 +50,12 @@ def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source",
     )
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that five or more of them hold."""
+    kept = without_shared_lines(_table(spark, folder, "documents"), min_docs=5, min_chars=40, counts=True)
+    return kept.select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.llm.tables import cut, text_slices
 from flowlens.llm.tokens import encoder, with_end
@@ -73,7 +74,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def ids_crc32(tokens: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     ids = tokens.flatten().to_numpy(zero_copy_only=False).astype("<u4")
