@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.decontamination import contamination
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.sharding import interleaved_shards
 from flowlens.llm.tables import passing_folder
 from flowlens.llm.token_files import ids_crc32, read_token_files, write_token_files
 from flowlens.llm.tokens import tokenizer_file
+from flowlens.llm.toxicity import fit as fit_toxicity
+from flowlens.llm.toxicity import toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +62,22 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the share of their words that benchmark items hold."""
+    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents scored for toxicity; one in three is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(documents, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
