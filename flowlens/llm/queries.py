@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.decontamination import contamination
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
+from flowlens.llm.quality import document_quality
 from flowlens.llm.sharding import interleaved_shards
 from flowlens.llm.tables import passing_folder
 from flowlens.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -15,6 +16,9 @@ from flowlens.llm.tokens import tokenizer_file
 from flowlens.llm.toxicity import fit as fit_toxicity
 from flowlens.llm.toxicity import toxicity
 
+#: Documents less likely to be good than this are rejected.
+KEPT_PROBABILITY = 0.5
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -81,3 +85,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their probability of being good, and whether to keep them."""
+    judged = document_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select(
+        "doc_id", "source", "lang", "quality.evidence", "quality.site", "quality.probability",
+        (F.col("quality.probability") >= KEPT_PROBABILITY).alias("keep"),
+    )
