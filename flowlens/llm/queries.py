@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.decontamination import contamination
+from flowlens.llm.fingerprints import edit_robustness
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.quality import document_quality
@@ -94,3 +95,11 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", "lang", "quality.evidence", "quality.site", "quality.probability",
         (F.col("quality.probability") >= KEPT_PROBABILITY).alias("keep"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, of the same texts with half of them edited, and their likeness."""
+    return edit_robustness(_table(spark, folder, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
