@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.decontamination import contamination
 from flowlens.llm.fingerprints import edit_robustness
+from flowlens.llm.licenses import license_notices
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.quality import document_quality
@@ -103,3 +104,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their licence notices; ``license`` is the most similar one's, or null."""
+    documents = _table(spark, folder, "documents")
+    found = documents.select("doc_id", license_notices(documents).alias("notices"))
+    best = F.array_max(F.transform("notices", lambda n: F.struct(n["dice"], n["license"])))
+    return found.select(
+        "doc_id", best["license"].alias("license"), best["dice"].alias("dice"),
+        F.size("notices").alias("n_notices"), "notices",
+    )
