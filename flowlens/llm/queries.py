@@ -12,6 +12,7 @@ from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.quality import document_quality
 from flowlens.llm.sharding import interleaved_shards
+from flowlens.llm.similarity import near_duplicates
 from flowlens.llm.tables import passing_folder
 from flowlens.llm.token_files import ids_crc32, read_token_files, write_token_files
 from flowlens.llm.tokens import tokenizer_file
@@ -115,3 +116,8 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", best["license"].alias("license"), best["dice"].alias("dice"),
         F.size("notices").alias("n_notices"), "notices",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the group of near-duplicates that each belongs to."""
+    return near_duplicates(_table(spark, folder, "documents"), percent=80, width=5)
