@@ -119,6 +119,7 @@ class Signatures:
     def __init__(self, counts: np.ndarray, percent: int):
         # What a counter holds beyond the usual load is due to frequent shingles.
         usual = counts.mean()
+        self.counts = counts
         self.excess = np.maximum(0, counts - 2 * usual).astype(np.int64)
         self.level = np.ceil(np.log2(self.excess + 1)).astype(np.uint8)
         self.percent = percent
@@ -133,53 +134,72 @@ class Signatures:
         """Two similar sets share one of so many first shingles, and two of one more."""
         return size + (-size * self.percent // 100) + 1
 
-    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Names of the lists, and the number of parts that each list is split into."""
+    def rank(self, shingles: np.ndarray) -> int:
+        """Lower for sets of more frequent shingles.
+
+        Copies that were each changed elsewhere have less in common with each
+        other than with their original, and the original has no rare shingles.
+        """
+        return -int(self.counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)].mean())
+
+    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Names of the lists, the number of parts that each list is split into, and ``reach``.
+
+        No set can share more than ``reach`` shingles with this one if what
+        both lists stand for is the first that they share.
+        """
         size = len(shingles)
         counter = (shingles % np.uint64(COUNTERS)).astype(np.int64)
         order = np.lexsort((shingles, self.level[counter]))[: self.prefix(size) + 1]
         first, excess = shingles[order], self.excess[counter[order]]
-        names, rows = [], []
+        names, rows, reach = [], [], []
         if size <= self.boundary:
             a, b = np.array(list(combinations(range(len(first)), 2)), np.int64).reshape(-1, 2).T
             names.append(_mixed(first[a] * _ODD + first[b]))
             rows.append(np.minimum(excess[a], excess[b]))
+            reach.append(size - b + 1)
         if size > self.boundary or 100 * size >= self.percent * (self.boundary + 1):
             names.append(first[: self.prefix(size)])
             rows.append(excess[: self.prefix(size)])
-        return np.concatenate(names), np.concatenate(rows) // LIST_ROWS + 1
+            reach.append(size - np.arange(len(rows[-1])))
+        return np.concatenate(names), np.concatenate(rows) // LIST_ROWS + 1, np.concatenate(reach)
 
 
 def _lists(documents: DataFrame, signatures: Signatures, width: int) -> DataFrame:
-    """Lists of two sets or more: ``list``, ``set``, ``size``, and ``lead``, the list's least set."""
+    """Lists of two sets or more: ``list``, ``set``, ``size``, ``reach``, and ``lead``, the list's set of lowest rank."""
     sent = documents.sparkSession.sparkContext.broadcast(signatures)
 
     def enter(batches):
         seen: set[int] = set()
         for batch in text_slices(batches):
-            names, parts, ids, sizes = [], [], [], []
+            names, parts, ids, sizes, reaches, ranks = [], [], [], [], [], []
             for shingles in shingle_sets(utf8(batch), width):
                 name = set_id(shingles)
                 if name is None or name in seen:
                     continue
                 seen.add(name)
-                lists, split = sent.value.of(shingles)
+                lists, split, reach = sent.value.of(shingles)
                 names.append(lists)
                 parts.append(np.where(split > 1, name % split + 1, 0))
                 ids.append(np.full(len(lists), name))
                 sizes.append(np.full(len(lists), len(shingles), np.int32))
+                reaches.append(reach.astype(np.int32))
+                ranks.append(np.full(len(lists), sent.value.rank(shingles)))
             if names:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(names).view(np.int64)), pa.array(np.concatenate(parts).astype(np.int32)),
                     pa.array(np.concatenate(ids).astype(np.int64)), pa.array(np.concatenate(sizes)),
-                ], ["list", "part", "set", "size"])
+                    pa.array(np.concatenate(reaches)), pa.array(np.concatenate(ranks)),
+                ], ["list", "part", "set", "size", "reach", "rank"])
 
-    entries = documents.select("text").mapInArrow(enter, "list long, part int, set long, size int")
-    # One sort by (list, part) serves both the least member and the test for company.
+    entries = documents.select("text").mapInArrow(enter, "list long, part int, set long, size int, reach int, rank long")
+    # One sort by (list, part) serves both the leader and the test for company.
     together = Window.partitionBy("list", "part")
     lists = saved(
-        entries.select("*", F.min(F.struct("set", "size")).over(together).alias("lead"), F.max("set").over(together).alias("_last"))
-        .where((F.col("lead.set") != F.col("_last")) | (F.col("part") > 0)).drop("_last"),
+        entries.select(
+            "*", F.min(F.struct("rank", "set", "size", "reach")).over(together).alias("lead"),
+            (F.min("set").over(together) != F.max("set").over(together)).alias("_shared"),
+        ).where("_shared or part > 0").drop("_shared", "rank"),
         "lists",
     )
     split = lists.where("part > 0")
@@ -196,6 +216,12 @@ def _similar(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
     return pa.array(map(reached, a.to_pylist(), b.to_pylist()), pa.bool_())
 
 
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``, without a shuffle of ``rows`` as long as the ids are few."""
+    ids = saved(ids, "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, ids.columns, "left_semi")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -208,10 +234,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     lists = _lists(documents, Signatures(counts, percent), width)
     members = lists.select("set").distinct()
     texts = described.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(members, "set").select("doc_id")
-    texts = saved(texts.where(F.col("doc_id").isNotNull()), "members")
-    if texts.count() <= SENT_IDS:
-        texts = F.broadcast(texts)
-    kept = documents.select("doc_id", "text").join(texts, "doc_id", "left_semi").select("text")
+    kept = _only(documents.select("doc_id", "text"), texts.where(F.col("doc_id").isNotNull())).select("text")
 
     def shingle(batches):
         for batch in text_slices(batches):
@@ -227,28 +250,33 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         return _similar(a, b, percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        of_a = sets.select(F.col("set").alias("a"), F.col("shingles").alias("_a"))
-        of_b = sets.select(F.col("set").alias("b"), F.col("shingles").alias("_b"))
+        of_a = _only(sets.select(F.col("set").alias("a"), F.col("shingles").alias("_a")), pairs.select("a").distinct())
+        of_b = _only(sets.select(F.col("set").alias("b"), F.col("shingles").alias("_b")), pairs.select("b").distinct())
         return pairs.join(of_a, "a").join(of_b, "b").where(similar("_a", "_b")).select("a", "b")
 
-    near_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    # First, every member of a list against the list's least set.
-    led = saved(lists.where("lead.set != set").select(
-        F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("lead.set").alias("b"), F.col("lead.size").alias("size_b")
-    ).distinct(), "led")
-    links = saved(linked(led.where(near_size).select("a", "b")), "links")
+    # What two sets must share, and what they can share at most.
+    possible = (100 + percent) * F.least("reach_a", "reach_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    # First, every member of a list against the one that leads it.
+    led = saved(
+        lists.where("lead.set != set").select(
+            F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"),
+            F.col("lead.set").alias("b"), F.col("lead.size").alias("size_b"), F.col("lead.reach").alias("reach_b"),
+        ).groupBy("a", "b").agg(F.max(possible).alias("possible")),
+        "led",
+    )
+    links = saved(linked(led.where("possible").select("a", "b")), "links")
     roots = components(links)
 
     def with_root(rows: DataFrame, node: str) -> DataFrame:
         found = roots.select(F.col("a").alias(node), F.col("b").alias("_root"))
         return rows.join(found, node, "left").withColumn(f"root_{node}", F.coalesce("_root", node)).drop("_root")
 
-    # Then the members outside the component of their list's least set against all others.
+    # Then the members outside the component of their list's leader against all others.
     apart = saved(with_root(with_root(led, "a"), "b").where("root_a != root_b").select("a", "b", "root_a"), "apart")
-    strays = lists.select("list", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("lead.set").alias("b"))
-    strays = strays.join(apart, ["a", "b"]).select("list", "a", "size_a", "root_a")
-    others = lists.select("list", F.col("set").alias("b"), F.col("size").alias("size_b"))
-    pairs = strays.join(others, "list").where((F.col("a") != F.col("b")) & near_size).select("a", "b", "root_a").distinct()
+    strays = lists.select("list", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"), F.col("lead.set").alias("b"))
+    strays = strays.join(apart, ["a", "b"]).drop("b")
+    others = lists.select("list", F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
+    pairs = strays.join(others, "list").where((F.col("a") != F.col("b")) & possible).select("a", "b", "root_a").distinct()
     pairs = saved(with_root(pairs, "b").where("root_a != root_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     more = saved(linked(pairs), "links")
     roots = components(links.unionByName(more))
