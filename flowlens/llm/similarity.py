@@ -31,6 +31,8 @@ COUNTERS, PIECE = 1 << 18, 1 << 12
 LIST_ROWS = 5_000
 #: Cost of one more member of a list, against that of entering a set in a list.
 MEMBER_COST = 0.1
+#: Bits of the parity map of a set.
+PARITY = 1024
 #: Sets whose ids are sent to all tasks, at most; more are joined by a shuffle.
 SENT_IDS = 2_000_000
 
@@ -70,13 +72,23 @@ def set_id(shingles: np.ndarray) -> int | None:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())))) if len(shingles) else None
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap with each bit flipped once per shingle that falls on it.
+
+    Where the maps of two sets differ, the sets do, so the number of differing
+    bits is never above that of shingles in only one of them.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _described(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id``, ``n_shingles`` and ``set`` of all documents, and the counts of hashed shingles."""
+    """``doc_id``, ``n_shingles``, ``set`` and ``parity`` of all documents, and the counts of hashed shingles."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def describe(batches):
         counts, seen, doc_type = np.zeros(COUNTERS, np.int64), set(), None
-        names = ["doc_id", "n_shingles", "set", "piece", "counts"]
+        names = ["doc_id", "n_shingles", "set", "parity", "piece", "counts"]
         for batch in text_slices(batches):
             sets = shingle_sets(utf8(batch), width)
             ids, doc_type = list(map(set_id, sets)), batch.schema.field("doc_id").type
@@ -86,12 +98,12 @@ def _described(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]
                 counts += np.bincount((np.concatenate(new) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             sizes = pa.array(map(len, sets), pa.int64())
             nothing = [pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(ids, pa.int64()), *nothing], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(ids, pa.int64()), pa.array(map(parity, sets), pa.binary()), *nothing], names)
         if seen:
             pieces = [c.tobytes() for c in counts.reshape(-1, PIECE)]
             n = len(pieces)
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+                pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
                 pa.array(range(n), pa.int32()), pa.array(pieces, pa.binary()),
             ], names)
 
@@ -105,12 +117,12 @@ def _described(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]
         )
 
     rows = saved(documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, set long, piece int, counts binary"
+        describe, f"doc_id {kind}, n_shingles long, set long, parity binary, piece int, counts binary"
     ), "sets")
     pieces = rows.where(F.col("piece").isNotNull()).select("piece", "counts").repartition("piece")
     sums = dict(pieces.mapInArrow(add_up, "piece int, counts binary").toArrow().to_pandas().itertuples(index=False))
     counts = [np.frombuffer(sums[p], np.int64) if p in sums else np.zeros(PIECE, np.int64) for p in range(COUNTERS // PIECE)]
-    return rows.where(F.col("piece").isNull()).select("doc_id", "n_shingles", "set"), np.concatenate(counts)
+    return rows.where(F.col("piece").isNull()).drop("piece", "counts"), np.concatenate(counts)
 
 
 class Signatures:
@@ -207,6 +219,13 @@ def _lists(documents: DataFrame, signatures: Signatures, width: int) -> DataFram
     return lists.where("part = 0").unionByName(split.drop("lead").join(leads, "list")).drop("part")
 
 
+def _may_be_similar(a: pa.Array, b: pa.Array, sizes: pa.Array, percent: int) -> pa.Array:
+    """Whether the parity maps leave room for the similarity; ``sizes`` adds up both sets."""
+    x, y = (np.frombuffer(b"".join(m.to_pylist()), np.uint64).reshape(len(m), -1) for m in (a, b))
+    differing = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+    return pa.array((100 + percent) * differing <= (100 - percent) * sizes.to_numpy())
+
+
 def _similar(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
     def reached(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -232,9 +251,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     """
     described, counts = _described(documents, width)
     lists = _lists(documents, Signatures(counts, percent), width)
-    members = lists.select("set").distinct()
-    texts = described.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(members, "set").select("doc_id")
-    kept = _only(documents.select("doc_id", "text"), texts.where(F.col("doc_id").isNotNull())).select("text")
+    # One document stands for each set.
+    one = F.min(F.struct("doc_id", "parity", "n_shingles")).alias("one")
+    ones = saved(described.where("doc_id is not null and set is not null").groupBy("set").agg(one).select("set", "one.*"), "ones")
 
     def shingle(batches):
         for batch in text_slices(batches):
@@ -243,16 +262,30 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
                 [pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"]
             )
 
-    sets = saved(kept.mapInArrow(shingle, "set long, shingles binary"), "shingles")
+    @F.arrow_udf(T.BooleanType())
+    def may_be_similar(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _may_be_similar(a, b, sizes, percent)
 
     @F.arrow_udf(T.BooleanType())
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         return _similar(a, b, percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        of_a = _only(sets.select(F.col("set").alias("a"), F.col("shingles").alias("_a")), pairs.select("a").distinct())
-        of_b = _only(sets.select(F.col("set").alias("b"), F.col("shingles").alias("_b")), pairs.select("b").distinct())
-        return pairs.join(of_a, "a").join(of_b, "b").where(similar("_a", "_b")).select("a", "b")
+        """The pairs that are similar: first by parity maps, then by the sets themselves."""
+        for node in ("a", "b"):
+            pairs = pairs.join(ones.select(
+                F.col("set").alias(node), F.col("parity").alias(f"_{node}"), F.col("n_shingles").alias(f"_n{node}"),
+                F.col("doc_id").alias(f"doc_{node}"),
+            ), node)
+        pairs = saved(
+            pairs.where(may_be_similar("_a", "_b", F.col("_na") + F.col("_nb"))).select("a", "b", "doc_a", "doc_b"), "near"
+        )
+        used = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()
+        texts = _only(documents.select("doc_id", "text"), used).select("text")
+        sets = saved(texts.mapInArrow(shingle, "set long, shingles binary"), "shingles")
+        for node in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("set").alias(node), F.col("shingles").alias(f"_{node}")), node)
+        return pairs.where(similar("_a", "_b")).select("a", "b")
 
     # What two sets must share, and what they can share at most.
     possible = (100 + percent) * F.least("reach_a", "reach_b") >= percent * (F.col("size_a") + F.col("size_b"))
