@@ -40,13 +40,17 @@ def text_form(text: bytes) -> list[float]:
     ]
 
 
+#: Numbers that describe a text's form.
+FORMS = len(text_form(b""))
+
+
 def _standing(rows: DataFrame, labels: DataFrame, label: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Form and label of at most ``SAMPLE`` labelled documents, drawn by a hash of their id."""
     labelled = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("double").alias("_label"))
     drawn = rows.select("doc_id", "_form").join(labelled, "doc_id").orderBy(
         F.xxhash64("doc_id", F.lit(seed)), "doc_id", "_label", "_form"
     ).limit(SAMPLE).toArrow()
-    return np.array(drawn.column("_form").to_pylist(), float).reshape(drawn.num_rows, -1), drawn.column("_label").to_numpy()
+    return np.array(drawn.column("_form").to_pylist(), float).reshape(-1, FORMS), drawn.column("_label").to_numpy()
 
 
 def _expanded(x: np.ndarray) -> np.ndarray:
@@ -58,7 +62,7 @@ class FormClassifier:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30):
         self.mean, self.spread = (x.mean(0), x.std(0) + 1e-6) if len(y) else (0.0, 1.0)
-        self.weights = np.zeros(2 * len(text_form(b"")) + 1)
+        self.weights = np.zeros(2 * FORMS + 1)
         if not len(y):
             return
         z = self._scaled(x)
@@ -132,7 +136,7 @@ def document_quality(
 
     @F.arrow_udf(T.DoubleType())
     def judged(forms: pa.Array) -> pa.Array:
-        return pa.array(sent.value(np.array(forms.to_pylist(), float).reshape(len(forms), -1)) if len(forms) else [], pa.float64())
+        return pa.array(sent.value(np.array(forms.to_pylist(), float).reshape(-1, FORMS)), pa.float64())
 
     tables, overall = site_posteriors(forms.select(*levels, judged("_form").alias("evidence")), levels)
     sites = tables[-1].select(*[F.col(k).alias(f"_{k}") for k in levels], F.col("posterior").alias("_site"))

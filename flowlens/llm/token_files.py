@@ -69,7 +69,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select(
         "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("parts_before")
     )
-    return rows.join(parts, "part").select(
+    # One short row per file, so this table is always small enough to send to all tasks.
+    return rows.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("parts_before") + F.col("before")).alias("start"), "n_tokens", "tokens"
     )
 
