@@ -31,7 +31,7 @@ COUNTERS, PIECE = 1 << 18, 1 << 12
 LIST_ROWS = 5_000
 #: Cost of one more member of a list, against that of entering a set in a list.
 MEMBER_COST = 0.1
-#: Bits of the parity map of a set.
+#: Bits of the parity map of a small set; larger sets have two to four for each shingle.
 PARITY = 1024
 #: Sets whose ids are sent to all tasks, at most; more are joined by a shuffle.
 SENT_IDS = 2_000_000
@@ -78,7 +78,8 @@ def parity(shingles: np.ndarray) -> bytes:
     Where the maps of two sets differ, the sets do, so the number of differing
     bits is never above that of shingles in only one of them.
     """
-    odd = np.bincount((shingles % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1
+    bits = max(PARITY, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -221,9 +222,13 @@ def _lists(documents: DataFrame, signatures: Signatures, width: int) -> DataFram
 
 def _may_be_similar(a: pa.Array, b: pa.Array, sizes: pa.Array, percent: int) -> pa.Array:
     """Whether the parity maps leave room for the similarity; ``sizes`` adds up both sets."""
-    x, y = (np.frombuffer(b"".join(m.to_pylist()), np.uint64).reshape(len(m), -1) for m in (a, b))
-    differing = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-    return pa.array((100 + percent) * differing <= (100 - percent) * sizes.to_numpy())
+    def differing(x: bytes, y: bytes) -> int:
+        x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+        # A map folds to half its bits as if it had been made with so few.
+        return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+    bits = np.fromiter(map(differing, a.to_pylist(), b.to_pylist()), np.int64, len(a))
+    return pa.array((100 + percent) * bits <= (100 - percent) * sizes.to_numpy())
 
 
 def _similar(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
