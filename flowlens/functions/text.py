@@ -46,7 +46,7 @@ def flow_code(c: Column | str) -> Column:
     raw = as_col(c)
     stripped = F.trim(raw)
     return (
-        F.when(stripped.rlike(r"^[0-9]{1,5}$"), F.lpad(stripped, 6, "0"))
+        F.when(stripped.rlike(r"^[0-9]{1,5}\z"), F.lpad(stripped, 6, "0"))
         .otherwise(code_prefix(raw))
     )
 

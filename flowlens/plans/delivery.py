@@ -8,7 +8,6 @@ another order, leaves it unchanged.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +16,7 @@ from flowlens.functions import total, usd
 from flowlens.operators import quality as Q
 from flowlens.operators.matching import attach_parties, prefix_join, scope_importers
 from flowlens.plans.reports import analysis
-from flowlens.operators.broadcast import broadcast_if_small
-from flowlens.sources import read_input, run_folder, write_table
+from flowlens.sources import read_input, run_folder, work_folder, write_table
 from flowlens.sources.schemas import TRADE_FLOWS
 
 
@@ -49,8 +47,11 @@ def ingest_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered rows whose product code yields no digits, with the reason."""
-    return Q.quarantined_rows(_trade(spark, data_dir))
+    """Delivered rows whose product code yields no digits, with the reason, as written to a new quarantine table."""
+    rejected = Q.quarantined_rows(_trade(spark, data_dir))
+    path = f"{run_folder(spark, data_dir, 'quarantine')}/quarantine"
+    write_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def duplicate_trade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,61 +70,42 @@ def release_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.release_restatements(Q.curated_flows(_trade(spark, data_dir)))
 
 
-def _read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TRADE_FLOWS).parquet(path).select(*Q.TRADE_COLUMNS)
-    except AnalysisException:
-        return None
+def merge_releases(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+    """Merge ``rows`` into the newest-version table at ``table_path`` and return it.
 
+    Rows are only ever appended, and :func:`read_latest` picks the winner of each
+    flow. So a merge that dies loses nothing, and one that is repeated, as a
+    stream does after a failure, leaves the table's content unchanged.
+    """
+    Q.newest_versions(Q.curated_flows(rows)).write.mode("append").partitionBy("t").parquet(table_path)
+    return read_latest(spark, table_path)
 
-def merge_releases(spark: SparkSession, rows: DataFrame, table_path: str,
-                   max_years: int = 10_000) -> DataFrame:
-    """Merge ``rows`` into the newest-version table at ``table_path``.
 
-    Only the years present in ``rows`` are rewritten (dynamic partition
-    overwrite). The merged years are checkpointed before the write, so the
-    write never reads the files it replaces.
-    """
-    incoming = Q.curated_flows(rows)
-    current = _read_table_if_present(spark, table_path)
-    if current is not None:
-        years = incoming.select("t").distinct()
-        incoming = incoming.unionByName(current.join(broadcast_if_small(years, max_years), "t", "left_semi"))
-    merged = Q.newest_versions(incoming).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("t")
-        .parquet(table_path)
-    )
-    return read_curated(spark, table_path)
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of each flow in a table written by :func:`merge_releases`."""
+    return Q.newest_versions(read_curated(spark, table_path))
 
 
 def merge_trade_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each (year, exporter, importer, product) flow, as merged.
 
-    The delivered rows are merged into a newest-version table in a new run
-    folder below the session's shared folder.
+    The delivered rows are merged into one lasting table below the session's
+    shared folder, which every call for the same input folder adds to.
     """
-    path = run_folder(spark, data_dir, "latest_flows")
+    path = work_folder(spark, data_dir, "latest_flows")
     return merge_releases(spark, _trade(spark, data_dir), path)
 
 
-def newest_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest-version rows computed directly from the delivered rows."""
-    return Q.newest_versions(Q.curated_flows(_trade(spark, data_dir)))
-
-
 def _exposure_by_year(spark: SparkSession, data_dir: str, config: ExposureConfig) -> DataFrame:
     a = analysis(spark, data_dir, config)
     rows = scope_importers(
-        attach_parties(Q.curated_flows(a.tables.trade), a.tables.countries, config), a.scope, config
+        attach_parties(Q.curated_flows(a.tables.trade), a.tables.countries, a.config), a.scope, a.config
     )
     # All rows of one flow share exporter, importer and code, so they match
     # the same entries. Matching first (a broadcast join, no shuffle) means
     # only matched rows are shuffled to pick the newest version, per flow and
     # entry, instead of every delivered row.
-    pairs = prefix_join(rows, a.watchlist, config)
+    pairs = prefix_join(rows, a.watchlist, a.config)
     latest = Q.newest_versions(pairs, carry=("importer_iso3", "good", "hs_code"))
     return latest.groupBy("t", "importer_iso3").agg(
         total(usd("v")).alias("value_usd"), total("q").alias("weight_metric_tons")

@@ -18,7 +18,7 @@ from flowlens.config import DEFAULT, PARITY, ExposureConfig
 from flowlens.functions import format_measure, norm_text
 from flowlens.plans.analysis import ExposureAnalysis
 from flowlens.plans.reports import analysis
-from flowlens.sources import read_input, run_folder, write_csv_report
+from flowlens.sources import publish_run, read_input, run_folder, write_csv_report
 
 log = logging.getLogger(__name__)
 
@@ -124,20 +124,29 @@ def run_exposure_reports(
     return spark.createDataFrame(counts, schema)
 
 
+def _published_reports(spark: SparkSession, data_dir: str, name: str, config: ExposureConfig) -> DataFrame:
+    folder = run_folder(spark, data_dir, name)
+    counts = run_exposure_reports(spark, data_dir, folder, config)
+    publish_run(spark, folder)
+    return counts
+
+
 def exposure_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch job in default mode, writing a new run folder below the shared folder."""
-    return run_exposure_reports(spark, data_dir, run_folder(spark, data_dir, "reports"), DEFAULT)
+    """The batch job in default mode; its reports replace those of the run before as the current ones."""
+    return _published_reports(spark, data_dir, "reports", DEFAULT)
 
 
 def parity_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job in parity mode, reproducing the published numbers."""
-    return run_exposure_reports(spark, data_dir, run_folder(spark, data_dir, "reports_parity"), PARITY)
+    return _published_reports(spark, data_dir, "reports_parity", PARITY)
 
 
 def formatted_matched_flows(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Matched flows with measures as report text; also written as CSV."""
     report = format_report(analysis(spark, data_dir, config).matched_flows).checkpoint()
-    write_csv_report(report, run_folder(spark, data_dir, "formatted/matched_flows"))
+    folder = run_folder(spark, data_dir, "formatted/matched_flows")
+    write_csv_report(report, folder)
+    publish_run(spark, folder)
     return report
 
 
@@ -145,7 +154,9 @@ def formatted_importer_summary(spark: SparkSession, data_dir: str,
                                config: ExposureConfig = DEFAULT) -> DataFrame:
     """Importer summary with measures as report text; also written as CSV."""
     report = format_report(analysis(spark, data_dir, config).importer_summary).checkpoint()
-    write_csv_report(report, run_folder(spark, data_dir, "formatted/importer_summary"), single_file=True)
+    folder = run_folder(spark, data_dir, "formatted/importer_summary")
+    write_csv_report(report, folder, single_file=True)
+    publish_run(spark, folder)
     return report
 
 

@@ -76,3 +76,19 @@ def run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
     return f"{work_folder(spark, data_dir, name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_run(spark: SparkSession, folder: str) -> None:
+    """Make a finished run folder the current one of its job.
+
+    Readers follow :func:`current_run`, so they see a run's output only once
+    all of it is written, and a run that fails leaves the one before current.
+    """
+    job, _, run = folder.rpartition("/")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{job}/published")
+
+
+def current_run(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The run folder that job ``name`` on ``data_dir`` published last."""
+    job = work_folder(spark, data_dir, name)
+    return f"{job}/{spark.read.parquet(f'{job}/published').agg({'run': 'max'}).first()[0]}"

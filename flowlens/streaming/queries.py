@@ -9,28 +9,40 @@ checkpoint and finds nothing new to add.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.config import DEFAULT, ExposureConfig
-from flowlens.plans.delivery import read_curated
+from flowlens.plans.delivery import read_curated, read_latest
 from flowlens.sources import work_folder
 from flowlens.streaming import jobs as J
 
-TRADE_FILE = "trade_flows.parquet"
+#: One file, or a folder of part files.
+TRADE_TABLE = "trade_flows.parquet"
+
+
+def _landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder that the trade files lie in, and a pattern for their names; fails if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{TRADE_TABLE}")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{data_dir}/{TRADE_TABLE}", "*.parquet") if status.isDirectory() else (data_dir, TRADE_TABLE)
 
 
-def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    return work_folder(spark, data_dir, f"streams/{name}")
+def _folder(spark: SparkSession, data_dir: str, name: str, config: ExposureConfig = DEFAULT) -> str:
+    # A stream keeps its state, so each configuration has a stream of its own.
+    key = hashlib.sha1(repr(config).encode()).hexdigest()[:12]
+    return work_folder(spark, data_dir, f"streams/{name}-{key}")
 
 
 def _analysis(spark: SparkSession, data_dir: str, config: ExposureConfig):
-    return J.streaming_analysis(spark, data_dir, data_dir, TRADE_FILE, config)
+    return J.streaming_analysis(spark, data_dir, *_landed(spark, data_dir), config)
 
 
 def stream_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous load into the curated table and quarantine; returns the curated rows."""
     root = _folder(spark, data_dir, "trade_ingest")
-    stream = J.trade_stream(spark, data_dir, TRADE_FILE)
+    stream = J.trade_stream(spark, *_landed(spark, data_dir))
     for q in J.start_trade_ingest(stream, f"{root}/curated", f"{root}/quarantine", f"{root}/_checkpoints"):
         q.awaitTermination()
     return read_curated(spark, f"{root}/curated")
@@ -38,7 +50,7 @@ def stream_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_matched_flows(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Matches of arriving flows appended to the matched-flows output."""
-    root = _folder(spark, data_dir, "matched_flows")
+    root = _folder(spark, data_dir, "matched_flows", config)
     J.start_matched_flows(_analysis(spark, data_dir, config), f"{root}/output",
                           f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/output")
@@ -46,7 +58,7 @@ def stream_matched_flows(spark: SparkSession, data_dir: str, config: ExposureCon
 
 def stream_importer_exposure(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Running importer summary kept current as trade rows arrive."""
-    root = _folder(spark, data_dir, "importer_exposure")
+    root = _folder(spark, data_dir, "importer_exposure", config)
     J.start_importer_exposure(_analysis(spark, data_dir, config), f"{root}/output",
                               f"{root}/_checkpoint").awaitTermination()
     return J.read_published(spark, f"{root}/output").orderBy("importer_iso3")
@@ -54,7 +66,7 @@ def stream_importer_exposure(spark: SparkSession, data_dir: str, config: Exposur
 
 def stream_bloc_summary(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Running one-row EU bloc summary kept current as trade rows arrive."""
-    root = _folder(spark, data_dir, "bloc_summary")
+    root = _folder(spark, data_dir, "bloc_summary", config)
     J.start_bloc_summary(_analysis(spark, data_dir, config), f"{root}/output",
                          f"{root}/_checkpoint").awaitTermination()
     return J.read_published(spark, f"{root}/output")
@@ -63,6 +75,6 @@ def stream_bloc_summary(spark: SparkSession, data_dir: str, config: ExposureConf
 def stream_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving rows merged into the newest-version flows table."""
     root = _folder(spark, data_dir, "release_upsert")
-    stream = J.trade_stream(spark, data_dir, TRADE_FILE)
+    stream = J.trade_stream(spark, *_landed(spark, data_dir))
     J.start_release_upsert(stream, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
-    return read_curated(spark, f"{root}/table")
+    return read_latest(spark, f"{root}/table")

@@ -20,7 +20,7 @@ from compare import norm_rows, sort_key
 from flowlens.config import DEFAULT
 from flowlens.operators import quality as Q
 from flowlens.plans.analysis import ExposureAnalysis
-from flowlens.plans.delivery import read_curated
+from flowlens.plans.delivery import read_curated, read_latest
 from flowlens.sources import TradeTables
 from flowlens.streaming import jobs as J
 
@@ -151,13 +151,13 @@ def test_release_upsert_is_idempotent(spark, sf0001, delivery_files, run_dir):
         land(path, landing)
         run()
         trade = landed_trade(spark, landing).select(*Q.TRADE_COLUMNS)
-        assert_same_rows(read_curated(spark, table), Q.newest_versions(Q.curated_flows(trade)))
-    before = rows_of(read_curated(spark, table))
+        assert_same_rows(read_latest(spark, table), Q.newest_versions(Q.curated_flows(trade)))
+    before = rows_of(read_latest(spark, table))
     # The same rows delivered again under another name leave the table as it is.
     land(delivery_files[0], landing, name="redelivered.parquet")
     run()
-    assert rows_of(read_curated(spark, table)) == before
-    keys = read_curated(spark, table).groupBy("t", "i", "j", "k").count()
+    assert rows_of(read_latest(spark, table)) == before
+    keys = read_latest(spark, table).groupBy("t", "i", "j", "k").count()
     assert keys.filter(F.col("count") > 1).count() == 0
 
 
