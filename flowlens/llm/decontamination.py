@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from flowlens.llm.tables import saved, text_slices, utf8
 
 #: Text bytes of an index block, and windows sent to the executors at once.
-BLOCK_BYTES, WINDOWS = 1 << 23, 100_000
+BLOCK_BYTES, WINDOWS = 1 << 22, 100_000
 #: Places left free between documents, so that no match reaches from one into the next.
 GAP = 64
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.llm.decontamination import words
-from flowlens.llm.tables import utf8
+from flowlens.llm.tables import text_slices, utf8
 
 #: Licence notices as their publishers word them, by SPDX identifier.
 TEMPLATES = [
@@ -124,6 +124,6 @@ def license_notices(
     def found(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         kind = pa.struct([("license", pa.string()), ("dice", pa.float64()), ("first_line", pa.int32()), ("last_line", pa.int32())])
-        return pa.array(map(index.value.notices, utf8(batch)), pa.list_(kind))
+        return pa.array([index.value.notices(t) for part in text_slices([batch]) for t in utf8(part)], pa.list_(kind))
 
     return found(documents["text"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.tables import saved, utf8
+from flowlens.llm.tables import saved, text_slices, utf8
 
 #: Labelled documents that the classifier learns from at most.
 SAMPLE = 20_000
@@ -129,7 +129,7 @@ def document_quality(
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def form(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array([text_form(t) for t in utf8(batch)], pa.list_(pa.float64()))
+        return pa.array([text_form(t) for part in text_slices([batch]) for t in utf8(part)], pa.list_(pa.float64()))
 
     forms = saved(documents.select("doc_id", *levels, form("text").alias("_form")), "forms")
     sent = documents.sparkSession.sparkContext.broadcast(FormClassifier(*_standing(forms, labels, label, seed)))

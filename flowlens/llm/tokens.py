@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a worker keeps; later ones are encoded anew in each batch.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 _SPACE = r"\s\v\pZ\x{1c}-\x{1f}\x{85}"
 _LATIN = r"A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}"
