@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.tables import BATCH_BYTES
+from flowlens.llm.tables import text_slices
 
 #: Levels of phrases (one of level 3 has some 25 characters), and hashes in a fingerprint.
 LEVELS, KEPT = 3, 64
 
+#: Characters of texts and next texts that are parsed at once; parsing takes some 200 bytes for each.
+PAIR_CHARS = 1 << 18
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,14 +122,14 @@ def with_next_text(documents: DataFrame) -> DataFrame:
 
     def paired(batches):
         held = None  # (range, id, text) that waits for its next text
-        for batch in batches:
+        for batch in text_slices(batches):
             out, size = [], 0
             for at, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("_at", "doc_id", "text"))):
                 if held and held[0] == (at if at >= 0 else -1 - at):
                     out.append((held[1], held[2], text))
                     size += len(held[2]) + len(text)
                 held = (at, doc_id, text) if at >= 0 else None
-                if size > BATCH_BYTES:
+                if size > PAIR_CHARS:
                     yield _rows(out, batch.schema.field("doc_id").type)
                     out, size = [], 0
             yield _rows(out, batch.schema.field("doc_id").type)
