@@ -171,7 +171,7 @@ def edit_robustness(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, limit=PAIR_CHARS):  # Spark joins small batches to large ones
             texts, following = batch.column("text").to_pylist(), batch.column("next_text").to_pylist()
             edited = list(map(half_edited, texts, following))
             own, changed, after = fingerprints(texts), fingerprints(edited), fingerprints(following)
