@@ -21,15 +21,15 @@ WEIGHT = "weight_metric_tons"
 
 
 def aggregate_exposure(
-    matches: DataFrame, efta: DataFrame, config: ExposureConfig = DEFAULT
+    matches: DataFrame, efta: DataFrame, config: ExposureConfig = DEFAULT, by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Sum prefix matches per (importer, exporter, good, hs_code).
+    """Sum prefix matches per (importer, exporter, good, hs_code), and per ``by`` before them.
 
     ``efta`` lists EFTA member ISO3 codes (column ``iso3``); the result flags
     exporters found there. Ordered by importer, value desc, weight desc, good,
     exporter, hs_code.
     """
-    sums = matches.groupBy("importer_iso3", "exporter_iso3", "good", "hs_code").agg(
+    sums = matches.groupBy(*by, "importer_iso3", "exporter_iso3", "good", "hs_code").agg(
         total(usd("v")).alias(VALUE), total("q").alias(WEIGHT)
     )
     members = broadcast_dimension(
@@ -39,6 +39,7 @@ def aggregate_exposure(
     return (
         sums.join(members, "exporter_iso3", "left")
         .select(
+            *by,
             "importer_iso3",
             "exporter_iso3",
             "good",
@@ -48,7 +49,7 @@ def aggregate_exposure(
             F.coalesce(F.col("_efta"), F.lit(False)).alias("exporter_is_efta"),
         )
         .orderBy(
-            "importer_iso3", F.desc(VALUE), F.desc(WEIGHT), "good", "exporter_iso3", "hs_code"
+            *by, "importer_iso3", F.desc(VALUE), F.desc(WEIGHT), "good", "exporter_iso3", "hs_code"
         )
     )
 
@@ -85,28 +86,29 @@ def ranked(df: DataFrame, group: str, order: list, n: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
-def importer_summary(exposure: DataFrame) -> DataFrame:
-    """Per importer: total value and weight, top good and its value.
+def importer_summary(exposure: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per importer, and per ``by`` before it: total value and weight, top good and its value.
 
     Totals and the top good come out of one aggregation over the per-good
     sums, so the exposure table is computed once and no join is needed.
     """
-    goods = sum_by(exposure, "importer_iso3", "good")
+    goods = sum_by(exposure, *by, "importer_iso3", "good")
     return (
-        goods.groupBy("importer_iso3")
+        goods.groupBy(*by, "importer_iso3")
         .agg(
             total(VALUE).alias("total_value_usd"),
             total(WEIGHT).alias("total_weight_metric_tons"),
             F.min_by(F.struct("good", VALUE), _top_key()).alias("top"),
         )
         .select(
+            *by,
             "importer_iso3",
             "total_value_usd",
             "total_weight_metric_tons",
             F.col("top.good").alias("top_good"),
             F.col(f"top.{VALUE}").alias("top_value_usd"),
         )
-        .orderBy("importer_iso3")
+        .orderBy(*by, "importer_iso3")
     )
 
 

@@ -63,6 +63,21 @@ def newest_versions(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def newest_by_year(rows: DataFrame, years: list[int], carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (i, j, k) with its newest ``v`` and ``q`` of each year.
+
+    They are in a struct column ``y<year>``, null where the year has no flow.
+    ``carry`` and the choice of version are as in :func:`newest_versions`.
+    """
+    order = _version_order("release", "loaded_at")
+    return rows.groupBy(*FLOW_KEY[1:], *carry).agg(
+        *[
+            F.max_by(F.struct("v", "q"), F.when(F.col("t") == year, order)).alias(f"y{year}")
+            for year in years
+        ]
+    )
+
+
 def newest_per_release(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (t, i, j, k, release): latest load, then larger v, then larger q.
 

@@ -15,6 +15,7 @@ from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.functions import total, usd
 from flowlens.operators import quality as Q
 from flowlens.operators.matching import attach_parties, prefix_join, scope_importers
+from flowlens.plans.analysis import ExposureAnalysis
 from flowlens.plans.reports import analysis
 from flowlens.sources import read_input, run_folder, work_folder, write_table
 from flowlens.sources.schemas import TRADE_FLOWS
@@ -96,17 +97,22 @@ def merge_trade_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_releases(spark, _trade(spark, data_dir), path)
 
 
+def newest_matches(a: ExposureAnalysis, curated: DataFrame) -> DataFrame:
+    """Newest version of each in-scope flow of ``curated``, paired with each matching entry.
+
+    All rows of one flow share exporter, importer and code, so they match the
+    same entries. Matching first (a broadcast join, no shuffle) means only
+    matched rows are shuffled to pick the newest version, per flow and entry,
+    instead of every delivered row.
+    """
+    rows = scope_importers(attach_parties(curated, a.tables.countries, a.config), a.scope, a.config)
+    pairs = prefix_join(rows, a.watchlist, a.config)
+    return Q.newest_versions(pairs, carry=("exporter_iso3", "importer_iso3", "good", "hs_code"))
+
+
 def _exposure_by_year(spark: SparkSession, data_dir: str, config: ExposureConfig) -> DataFrame:
     a = analysis(spark, data_dir, config)
-    rows = scope_importers(
-        attach_parties(Q.curated_flows(a.tables.trade), a.tables.countries, a.config), a.scope, a.config
-    )
-    # All rows of one flow share exporter, importer and code, so they match
-    # the same entries. Matching first (a broadcast join, no shuffle) means
-    # only matched rows are shuffled to pick the newest version, per flow and
-    # entry, instead of every delivered row.
-    pairs = prefix_join(rows, a.watchlist, a.config)
-    latest = Q.newest_versions(pairs, carry=("importer_iso3", "good", "hs_code"))
+    latest = newest_matches(a, Q.curated_flows(a.tables.trade))
     return latest.groupBy("t", "importer_iso3").agg(
         total(usd("v")).alias("value_usd"), total("q").alias("weight_metric_tons")
     )

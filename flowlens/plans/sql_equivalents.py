@@ -1,9 +1,9 @@
 """Plain SQL statements of the queries, for checking the DataFrame plans.
 
-Each constant is one self-contained ``SELECT`` over the six input tables,
+Each constant is one self-contained ``SELECT`` over the input tables,
 registered as views under their own names (``trade_flows``,
 ``country_codes``, ``goods_list``, ``goods_codes``, ``bloc_members``,
-``alias_overrides``). The dialect is DuckDB's; the tests run every statement
+``alias_overrides``, ``release_dates``). The dialect is DuckDB's; the tests run every statement
 in DuckDB on the same Parquet files and compare the result with the Spark
 query of the same name. The statements follow the query definitions
 directly and share no code with the Spark plans.
@@ -519,3 +519,141 @@ _REPORT_BODIES = [
 ]
 EXPOSURE_REPORT_RUN_SQL = _report_rows(BASE, _REPORT_BODIES)
 PARITY_REPORT_RUN_SQL = _report_rows(PARITY_BASE, _REPORT_BODIES)
+
+# Where flagged goods come from ---------------------------------------------------
+
+_LISTED = "EXISTS (SELECT 1 FROM watch w WHERE w.origin_iso3 = exporter_iso3 AND starts_with(k, w.hs_code))"
+
+LATE_ROWS_EXPOSURE_SQL = BASE.rstrip() + f""",
+late AS (
+    SELECT d.release, e.country_iso3 AS exporter_iso3, m.country_iso3 AS importer_iso3,
+           {_flow_code('d.k')} AS k, d.v, d.q
+    FROM trade_flows d
+    JOIN (SELECT release, min(published_at) AS first FROM release_dates GROUP BY release) r
+      ON r.release = d.release AND d.loaded_at > r.first
+    JOIN country_codes e ON e.country_code = d.i
+    JOIN country_codes m ON m.country_code = d.j
+)
+SELECT release, importer_iso3, count(*) AS late_rows, {_money('v * 1000')} AS value_usd,
+       {_money('q')} AS weight_metric_tons
+FROM late WHERE importer_iso3 IN (SELECT iso3 FROM scope) AND {_LISTED}
+GROUP BY release, importer_iso3
+"""
+
+_LATEST = BASE.rstrip() + f""",
+latest AS (
+    SELECT f.*, e.country_iso3 AS exporter_iso3, m.country_iso3 AS importer_iso3
+    FROM ({MERGE_TRADE_RELEASES_SQL}) f
+    JOIN country_codes e ON e.country_code = f.i
+    JOIN country_codes m ON m.country_code = f.j
+    WHERE m.country_iso3 IN (SELECT iso3 FROM scope)
+)"""
+
+FLAGGED_SOURCING_SHARE_SQL = _LATEST + f""",
+origins AS (SELECT DISTINCT {_norm('good')} AS good_norm, origin_iso3 FROM watch),
+fits AS (
+    SELECT DISTINCT l.k, c.good_norm
+    FROM (SELECT DISTINCT k FROM latest) l JOIN clean_map c ON starts_with(l.k, c.hs6)
+    WHERE c.good_norm IN (SELECT good_norm FROM origins)
+),
+imports AS (
+    SELECT l.t, l.v, l.importer_iso3, l.exporter_iso3, f.good_norm, o.good_norm IS NOT NULL AS flagged
+    FROM latest l JOIN fits f ON f.k = l.k
+    LEFT JOIN origins o ON o.good_norm = f.good_norm AND o.origin_iso3 = l.exporter_iso3
+)
+SELECT t, importer_iso3, good_norm, {_money('v * 1000')} AS import_value_usd,
+       {_money('CASE WHEN flagged THEN v * 1000 END')} AS flagged_value_usd,
+       CASE WHEN {_money('v')} <> 0 THEN CAST({_money('CASE WHEN flagged THEN v END')} AS DOUBLE)
+            / CAST({_money('v')} AS DOUBLE) END AS flagged_share,
+       count(DISTINCT CASE WHEN NOT flagged THEN exporter_iso3 END) AS other_origins
+FROM imports GROUP BY t, importer_iso3, good_norm
+"""
+
+MAPPING_BREADTH_BY_GOOD_SQL = BASE.rstrip() + f""",
+numbered AS (SELECT *, row_number() OVER () AS id FROM scoped),
+pairs AS (
+    SELECT id, s.k, s.v, {_norm('w.good')} AS good_norm, max(length(w.hs_code)) AS digits
+    FROM numbered s JOIN watch w ON w.origin_iso3 = s.exporter_iso3 AND starts_with(s.k, w.hs_code)
+    GROUP BY ALL
+),
+shared AS (SELECT id FROM pairs GROUP BY id HAVING count(*) > 1)
+SELECT good_norm, count(DISTINCT k) AS products, {_money('v * 1000')} AS value_usd,
+       {_money('CASE WHEN id IN (SELECT id FROM shared) THEN v * 1000 END')} AS shared_value_usd,
+       {_money('CASE WHEN digits <= 2 THEN v * 1000 END')} AS chapter_value_usd
+FROM pairs GROUP BY good_norm
+"""
+
+RANGE_LISTING_EXPOSURE_SQL = BASE.rstrip() + f""",
+written AS (
+    SELECT {_norm('Good')} AS good_norm, replace(replace(HTS_code_US, '.', ''), ' ', '') AS code_range
+    FROM goods_codes WHERE Good IS NOT NULL
+),
+ranges AS (
+    SELECT DISTINCT good_norm, code_range, split_part(code_range, '-', 1) AS low, split_part(code_range, '-', 2) AS high
+    FROM written WHERE regexp_full_match(code_range, '[0-9]{{1,6}}-[0-9]{{1,6}}')
+),
+listed AS (
+    SELECT DISTINCT r.country_iso3, r.Good AS good, g.code_range, g.low, g.high
+    FROM resolved r JOIN ranges g ON g.good_norm = {_norm('r.Good')}
+    WHERE r.country_iso3 IS NOT NULL AND length(g.low) = length(g.high) AND g.low <= g.high
+)
+SELECT importer_iso3, exporter_iso3, l.good, l.code_range, {_money('v * 1000')} AS value_usd,
+       {_money('q')} AS weight_metric_tons,
+       {_money(f'CASE WHEN NOT {_LISTED} THEN v * 1000 END')} AS missed_value_usd
+FROM scoped s JOIN listed l ON l.country_iso3 = s.exporter_iso3
+ AND length(k) >= length(l.low) AND left(k, length(l.low)) BETWEEN l.low AND l.high
+GROUP BY importer_iso3, exporter_iso3, l.good, l.code_range
+"""
+
+INDIRECT_EXPOSURE_SQL = BASE.rstrip() + f""",
+traded AS (
+    SELECT exporter_iso3, importer_iso3, k, v, {_LISTED} AS flagged
+    FROM flows WHERE v > 0 AND exporter_iso3 <> importer_iso3
+),
+inflow AS (SELECT importer_iso3 AS via, k, sum(v) AS v FROM traded WHERE flagged GROUP BY ALL),
+outflow AS (SELECT exporter_iso3 AS via, k, sum(v) AS v FROM traded GROUP BY ALL)
+SELECT importer_iso3, exporter_iso3 AS via_iso3,
+       sum(CAST(f.v AS DOUBLE) * 1000 * least(CAST(i.v AS DOUBLE) / CAST(o.v AS DOUBLE), 1)) AS indirect_value_usd,
+       count(DISTINCT f.k) AS products
+FROM traded f
+JOIN inflow i ON i.via = f.exporter_iso3 AND i.k = f.k
+JOIN outflow o ON o.via = f.exporter_iso3 AND o.k = f.k
+WHERE NOT flagged AND importer_iso3 IN (SELECT iso3 FROM scope)
+GROUP BY importer_iso3, exporter_iso3
+"""
+
+EXPOSURE_CHANGE_CAUSES_SQL = _LATEST + f""",
+listed_flows AS (SELECT * FROM latest WHERE {_LISTED}),
+pairs AS (
+    SELECT coalesce(o.importer_iso3, n.importer_iso3) AS importer_iso3, o.t AS t0, n.t AS t1,
+           coalesce(o.v, 0) * 1000 AS v0, coalesce(n.v, 0) * 1000 AS v1,
+           CAST(o.q AS DOUBLE) AS q0, CAST(n.q AS DOUBLE) AS q1,
+           coalesce(o.v IS NOT NULL AND n.v IS NOT NULL AND o.q > 0 AND n.q > 0, false) AS split
+    FROM (SELECT * FROM listed_flows WHERE t = 2023) o
+    FULL JOIN (SELECT * FROM listed_flows WHERE t = 2024) n ON n.i = o.i AND n.j = o.j AND n.k = o.k
+)
+SELECT importer_iso3, {_money('CASE WHEN t0 IS NULL THEN v1 END')} AS new_usd,
+       {_money('CASE WHEN t1 IS NULL THEN -v0 END')} AS ended_usd,
+       coalesce(sum(CASE WHEN split THEN (q1 - q0) * (v0 / q0 + v1 / q1) / 2 END), 0) AS quantity_effect_usd,
+       coalesce(sum(CASE WHEN split THEN (v1 / q1 - v0 / q0) * (q0 + q1) / 2 END), 0) AS price_effect_usd,
+       {_money('CASE WHEN NOT split AND t0 IS NOT NULL AND t1 IS NOT NULL THEN v1 - v0 END')} AS unsplit_usd,
+       {_money('v1 - v0')} AS change_usd
+FROM pairs GROUP BY importer_iso3
+"""
+
+RELEASE_REFRESH_RUN_SQL = _LATEST + f""",
+goods AS (
+    SELECT t, importer_iso3, good, {_money('v * 1000')} AS value_usd, {_money('q')} AS weight
+    FROM latest l JOIN watch w ON w.origin_iso3 = l.exporter_iso3 AND starts_with(l.k, w.hs_code)
+    GROUP BY t, importer_iso3, good
+),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY t, importer_iso3 ORDER BY value_usd DESC, weight DESC, good) AS rn
+    FROM goods
+),
+delivered AS (SELECT t, max(release) AS release FROM ({INGEST_TRADE_FLOWS_SQL}) GROUP BY t)
+SELECT t, importer_iso3, {_money('value_usd')} AS total_value_usd, {_money('weight')} AS total_weight_metric_tons,
+       max(CASE WHEN rn = 1 THEN good END) AS top_good, max(CASE WHEN rn = 1 THEN value_usd END) AS top_value_usd,
+       any_value(release) AS published_release
+FROM best JOIN delivered USING (t) GROUP BY t, importer_iso3
+"""

@@ -61,6 +61,13 @@ ALIAS_OVERRIDES = T.StructType(
     ]
 )
 
+RELEASE_DATES = T.StructType(
+    [
+        T.StructField("release", T.LongType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+)
+
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "trade_flows": TRADE_FLOWS,
     "country_codes": COUNTRY_CODES,
@@ -68,4 +75,5 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "goods_codes": GOODS_CODES,
     "bloc_members": BLOC_MEMBERS,
     "alias_overrides": ALIAS_OVERRIDES,
+    "release_dates": RELEASE_DATES,
 }

@@ -15,6 +15,7 @@ INPUT_TABLES = [
     "goods_codes",
     "bloc_members",
     "alias_overrides",
+    "release_dates",
 ]
 
 

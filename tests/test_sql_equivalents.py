@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same
-from flowlens.plans import delivery, flow_reports, jobs, reports
+from flowlens.plans import delivery, flow_reports, jobs, refresh, reports, sourcing
 from flowlens.plans import sql_equivalents as S
 
 CASES = {
@@ -83,6 +83,13 @@ CASES = {
     "formatted_importer_summary": (jobs.formatted_importer_summary, S.FORMATTED_IMPORTER_SUMMARY_SQL),
     "exposure_report_run": (jobs.exposure_report_run, S.EXPOSURE_REPORT_RUN_SQL),
     "parity_report_run": (jobs.parity_report_run, S.PARITY_REPORT_RUN_SQL),
+    "late_rows_exposure": (sourcing.late_rows_exposure, S.LATE_ROWS_EXPOSURE_SQL),
+    "flagged_sourcing_share": (sourcing.flagged_sourcing_share, S.FLAGGED_SOURCING_SHARE_SQL),
+    "mapping_breadth_by_good": (sourcing.mapping_breadth_by_good, S.MAPPING_BREADTH_BY_GOOD_SQL),
+    "range_listing_exposure": (sourcing.range_listing_exposure, S.RANGE_LISTING_EXPOSURE_SQL),
+    "indirect_exposure": (sourcing.indirect_exposure, S.INDIRECT_EXPOSURE_SQL),
+    "exposure_change_causes": (sourcing.exposure_change_causes, S.EXPOSURE_CHANGE_CAUSES_SQL),
+    "release_refresh_run": (refresh.release_refresh_run, S.RELEASE_REFRESH_RUN_SQL),
 }
 
 # Reports whose row order is fully determined by their sort keys.
