@@ -127,8 +127,10 @@ def keep_bitmaps(documents: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     at_edges = F.col("line").isNotNull()
     sums = F.col("places").isNull()
     totals = decided.where(sums).groupBy("line").agg(F.sum("docs").alias("docs"), F.max("newest").alias("newest"))
+    # At most two lines for each partition are summed up, so they fit a broadcast; a line that
+    # many partitions hold then stays spread over them.
     late = (
-        decided.where(at_edges & ~sums).drop("docs", "newest").join(totals, "line")
+        decided.where(at_edges & ~sums).drop("docs", "newest").join(F.broadcast(totals), "line")
         .where((F.col("docs") >= min_docs) & ~F.col("_doc").eqNullSafe(F.col("newest")))
     )
     gone = decided.where(~at_edges).select("_doc", "_text", "places").unionByName(late.select("_doc", "_text", "places"))
