@@ -29,8 +29,8 @@ from flowlens.llm.tables import saved, text_slices, utf8
 COUNTERS, PIECE = 1 << 18, 1 << 12
 #: Members of a list that one task compares; longer lists are split.
 LIST_ROWS = 5_000
-#: Cost of one more member of a list, against that of entering a set in a list.
-MEMBER_COST = 0.1
+#: Cost of comparing a set with the one that leads a list, against that of entering it in a list.
+COMPARISON_COST = 2
 #: Bits of the parity map of a small set; larger sets have two to four for each shingle.
 PARITY = 1024
 #: Sets whose ids are sent to all tasks, at most; more are joined by a shuffle.
@@ -137,11 +137,12 @@ class Signatures:
         self.level = np.ceil(np.log2(self.excess + 1)).astype(np.uint8)
         self.percent = percent
         members = max(0.0, float((counts.astype(float) ** 2).sum() / max(1, counts.sum()) - usual - 1))
+        # A set is compared with one member of a list, however long that is, so
+        # pairs of shingles save at most one comparison for each shingle.
+        list_cost = 1 + COMPARISON_COST * members / (1 + members)
         self.boundary = 1
-        for size in range(2, 1000):
-            n = self.prefix(size)
-            if n * (n + 1) / 2 <= n * (1 + MEMBER_COST * members):
-                self.boundary = size
+        while (self.prefix(self.boundary + 1) + 1) / 2 <= list_cost:
+            self.boundary += 1
 
     def prefix(self, size: int) -> int:
         """Two similar sets share one of so many first shingles, and two of one more."""
