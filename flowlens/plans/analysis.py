@@ -162,10 +162,19 @@ class ExposureAnalysis:
             *M.PARTY_COLUMNS, "good", "hs_code"
         )
 
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Flows of the year, any importer, paired with matching entries (repeats kept), in no order."""
+        return M.matched_rows(M.prefix_join(self.flows, self.entries, self.config))
+
     @cached_property
     def matched_flows(self) -> DataFrame:
-        """Flows of the year, any importer, paired with matching entries (repeats kept)."""
-        return M.matched_rows(M.prefix_join(self.flows, self.entries, self.config)).orderBy(
+        """:attr:`matches` in report order.
+
+        A global sort reads its input twice, first to find the ranges. Jobs
+        that write the report therefore checkpoint the matches before sorting.
+        """
+        return self.matches.orderBy(
             "matched_country_iso3", "match_side", "good", "hs_code", "t", "i", "j", "k"
         )
 

@@ -33,9 +33,9 @@ REPORT_NAMES = [
     "eea_bloc_summary",
     "eea_bloc_top_products",
 ]
-# Reports whose size grows with trade; every other report is bounded by the
-# dimension tables and is written as one ordered file.
-LARGE_REPORTS = {"matched_flows"}
+# Reports that grow with trade or with the watchlist are written by many tasks;
+# the summaries and top lists are written as one ordered file.
+LARGE_REPORTS = {"matched_flows", "exposure_by_origin", "eu_bloc_exposure", "eea_bloc_exposure"}
 
 MEASURE_COLUMNS = {
     "value_usd",
@@ -46,8 +46,6 @@ MEASURE_COLUMNS = {
     "top_weight_metric_tons",
 }
 
-CHECK_ORDER = ["resolved_listing", "matched_flow", "coded_good", "scoped_match"]
-
 
 def format_report(df: DataFrame) -> DataFrame:
     """Measures as report text (half-to-even whole units, thousands commas)."""
@@ -64,7 +62,7 @@ def check_frames(a: ExposureAnalysis) -> dict[str, DataFrame]:
     return {
         "resolved_listing": a.resolved.filter(F.col("country_iso3").isNotNull()),
         "coded_good": coded,
-        "matched_flow": a.matched_flows,
+        "matched_flow": a.matches,
         "scoped_match": a.prefix_matches,
     }
 
@@ -104,8 +102,8 @@ def run_exposure_reports(
         raise ValueError("no flagged listing resolves to a country")
     write_csv_report(a.unresolved.orderBy("Country"), f"{out_dir}/unresolved_countries", single_file=True)
     log.info("unresolved listing countries written to %s/unresolved_countries", out_dir)
-    matched = a.matched_flows.checkpoint()
-    if matched.isEmpty():
+    matches = a.matches.checkpoint()
+    if matches.isEmpty():
         raise ValueError("no trade flow matches a flagged listing")
     if frames["coded_good"].isEmpty():
         raise ValueError("no flagged listing has a good with a product code")
@@ -114,7 +112,7 @@ def run_exposure_reports(
         raise ValueError("no in-scope trade flow matches a flagged listing")
 
     # Every report below is rebuilt from the two checkpointed tables.
-    b = a.reusing(exposure=exposure, matched_flows=matched)
+    b = a.reusing(exposure=exposure, matches=matches)
     counts = []
     for name, df in b.reports().items():
         report = df if name in LARGE_REPORTS else df.checkpoint()
@@ -143,7 +141,8 @@ def parity_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_matched_flows(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Matched flows with measures as report text; also written as CSV."""
-    report = format_report(analysis(spark, data_dir, config).matched_flows).checkpoint()
+    a = analysis(spark, data_dir, config)
+    report = format_report(a.reusing(matches=a.matches.checkpoint()).matched_flows).checkpoint()
     folder = run_folder(spark, data_dir, "formatted/matched_flows")
     write_csv_report(report, folder)
     publish_run(spark, folder)

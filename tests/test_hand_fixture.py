@@ -102,9 +102,10 @@ def memory_tables(spark) -> TradeTables:
     )
 
 
-def csv_tables(spark) -> TradeTables:
+def csv_folder(**changed: list) -> str:
+    """A new folder with the tables as CSV files, some with other rows."""
     folder = tempfile.mkdtemp(prefix="fixture-csv-", dir="/tmp")
-    for name, rows in TABLES.items():
+    for name, rows in (TABLES | changed).items():
         with open(f"{folder}/{name}.csv", "w", newline="", encoding="utf-8") as f:
             writer = csv.writer(f, lineterminator="\r\n")
             writer.writerow(INPUT_SCHEMAS[name].fieldNames())
@@ -113,7 +114,11 @@ def csv_tables(spark) -> TradeTables:
                     ["" if x is None else x.strftime("%Y-%m-%d %H:%M:%S") if isinstance(x, dt.datetime) else x
                      for x in row]
                 )
-    return TradeTables.load(spark, folder, fmt="csv")
+    return folder
+
+
+def csv_tables(spark) -> TradeTables:
+    return TradeTables.load(spark, csv_folder(), fmt="csv")
 
 
 @pytest.fixture(params=["memory", "csv"])
