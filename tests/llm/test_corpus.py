@@ -205,6 +205,20 @@ def test_license_notices_are_found_across_lines(spark):
     assert found[2] == found[3] == [] and found[4][0].license == "MIT" and found[4][0].dice == 1
 
 
+def test_license_notices_are_found_within_lines(spark):
+    mit, apache = "Released under the MIT License.", "licensed under the Apache License, Version 2.0"
+    rows = [  # made-up notices
+        (1, f"Copyright 2020 Foo. {mit}"),
+        (2, f"First line.\nThe tool, whose parts are {apache}, reads tables and writes them. {mit} It is small."),
+        (3, f"{mit} " * 3),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.n for r in documents.select("doc_id", license_notices(documents).alias("n")).collect()}
+    assert [(n.license, n.dice, n.first_line, n.last_line) for n in found[1]] == [("MIT", 1, 0, 0)]
+    assert [(n.license, n.dice, n.first_line, n.last_line) for n in found[2]] == [("Apache-2.0", 1, 1, 1), ("MIT", 1, 1, 1)]
+    assert [n.license for n in found[3]] == ["MIT"] * 3
+
+
 def test_toxicity_and_quality_hold_for_unseen_documents(spark):
     rng = random.Random(3)
     rows, labels = [], []
