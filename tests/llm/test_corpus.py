@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm import decontamination, fingerprints, similarity
 from flowlens.llm.decontamination import contamination
+from flowlens.llm.license_templates import TEMPLATES
 from flowlens.llm.licenses import license_notices
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
@@ -219,6 +220,29 @@ def test_license_notices_are_found_within_lines(spark):
     assert [n.license for n in found[3]] == ["MIT"] * 3
 
 
+def test_license_notices_get_the_name_of_their_own_version(spark):
+    gnu = "redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        f"This program is free software; you can {gnu.format('General')}; either version 2 of the License, or (at your option) any later version.": ["GPL-2.0-or-later"],
+        f"This library is free software; you can {gnu.format('Lesser General')}; either version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "The tool is distributed under the GNU General Public License.": ["GPL-1.0-or-later"],
+        "The tool is licensed under the GNU General Public License v3.": ["GPL-3.0-only"],
+        "The tables are released under the GNU Affero General Public License v3.0.": ["AGPL-3.0-only"],
+        "This project is distributed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "This work is licensed under the law of the land.": [],
+        "Licensed under the terms of this site. See the GNU General Public License.": [],
+    }
+    whole = {text: [name] for name, text in TEMPLATES if len(text) > 500}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "AGPL-3.0-only", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} <= {n for n, in whole.values()}
+    expected = list((notices | whole).items())
+    documents = spark.createDataFrame([(i, f"Made up.\n{text}\nEnd.") for i, (text, _) in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.n for r in documents.select("doc_id", license_notices(documents).alias("n")).collect()}
+    assert [(t, [n.license for n in found[i]]) for i, (t, _) in enumerate(expected)] == expected
+
+
 def test_toxicity_and_quality_hold_for_unseen_documents(spark):
     rng = random.Random(3)
     rows, labels = [], []
