@@ -41,7 +41,8 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Tokens such as an end mark, which the encoder finds before it splits a text into words.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Encoders that mark word ends drop white space; the others keep it in the ids.
         self.spaces_count = not getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.kept = kept
@@ -52,9 +53,27 @@ class WordwiseEncoder:
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _words(self, texts: pa.Array) -> pa.ListArray:
-        # A character that no text holds marks the cuts.
-        mark = next(c for c in map(chr, range(1, 0xD800)) if not pc.any(pc.match_substring(texts, c)).as_py())
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, dict[str, str]]:
+        """The words of all texts, where those of each text end, and the added tokens that single characters stand for."""
+        # Characters that no text holds mark the cuts and stand for added tokens.
+        free = (
+            c for c in map(chr, range(1, 0xD800))
+            if not c.isspace() and c == c.lower() and not pc.any(pc.match_substring(texts, c)).as_py()
+        )
+        mark, stands = next(free), {}
+        for token in self.added:
+            if pc.any(pc.match_substring(texts, token)).as_py():
+                stands[sign := next(free)] = token
+                texts = pc.replace_substring(texts, token, f"{mark}{sign}{mark}")
+        # What is between added tokens is encoded like a text of its own.
+        parts = pc.split_pattern(texts, mark) if stands else None
+        words = self._cut(parts.flatten() if stands else texts, mark)
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+        if stands:
+            ends = ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+        return words.flatten(), ends, stands
+
+    def _cut(self, texts: pa.Array, mark: str) -> pa.ListArray:
         put = pc.replace_substring_regex
         if self.spaces_count:
             texts = put(texts, _LINE_END, rf"\1{mark}\n{mark}\2".replace(r"\n", "\n"))
@@ -65,9 +84,9 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text; null is empty."""
-        words = self._words(pc.fill_null(texts.cast(pa.string()), ""))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        words, offsets, stands = self._words(pc.fill_null(texts.cast(pa.string()), ""))
+        coded = words.dictionary_encode()
+        distinct = [stands.get(word, word) for word in coded.dictionary.to_pylist()] if stands else coded.dictionary.to_pylist()
         at = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(at < 0)
         fresh = [distinct[i] for i in new.tolist()]
@@ -86,7 +105,6 @@ class WordwiseEncoder:
         sizes = ends[at + 1] - ends[at]
         done = np.concatenate([[0], np.cumsum(sizes)])
         out = ids[np.repeat(ends[at] - done[:-1], sizes) + np.arange(done[-1])]
-        offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         return out, np.diff(done[offsets])
 
 

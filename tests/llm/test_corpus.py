@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flowlens.llm import decontamination, fingerprints, similarity
 from flowlens.llm.decontamination import contamination
@@ -42,6 +43,7 @@ def texts() -> list[tuple[int | None, str | None]]:
     rows += [(60 + i, f"{rows[i][1]}\n  {shared.upper() if i % 2 else shared}\t\n{shared}") for i in range(12)]
     long = _prose(rng, 9000)
     rows += [(80, long), (81, long), (82, long + " changed at the end"), (83, ""), (84, None), (85, "\n"), (86, " a  b ")]
+    rows += [(87, "x <|endoftext|> y")]  # made up, with the mark of an encoder
     for i in range(12):  # copies of one text, each changed elsewhere
         words = rows[59][1].split() + long.split()[:200]
         words[17 * i + 3] = f"new{i}"
@@ -68,10 +70,12 @@ def test_encoder_gives_the_ids_of_whole_texts(texts):
     import pyarrow as pa
 
     odd = ["a\x1cb c", "\ta b\n", "it's 's x's", "x \n\n y", "a\x01b  c", "<|endoftext|> z", "é'á", "a\nb\nc  \nd"]
+    # Made-up texts with the encoders' own marks.
+    odd += ["x <|endoftext|> y", "a  <|endoftext|>\n\nb<|startoftext|>C", "<|endoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endoftext |>", "<|<|endoftext|>"]
     found = [t for _, t in texts] + odd
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         ids, lengths = encoder(tokenizer_file(name)).encode(pa.array(found))
-        whole = encoder(tokenizer_file(name)).tokenizer.encode_batch([t or "" for t in found], add_special_tokens=False)
+        whole = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in found], add_special_tokens=False)
         assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [e.ids for e in whole]
 
 
@@ -81,7 +85,8 @@ def test_token_files_hold_all_ids_in_order(spark, documents, texts, tmp_path):
     rows = sorted(read_token_files(spark, str(tmp_path / "orc")).withColumn("crc", ids_crc32("tokens")).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted(i for i, _ in texts)
     assert [r.start for r in rows] == list(np.cumsum([0] + [r.n_tokens for r in rows])[:-1])
-    known = {i: encoder(path).tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in texts}
+    whole = Tokenizer.from_file(path)
+    known = {i: whole.encode(t or "", add_special_tokens=False).ids + [0] for i, t in texts}
     assert all(r.tokens == known[r.doc_id] and r.crc == zlib.crc32(np.array(r.tokens, "<u4").tobytes()) for r in rows)
 
 
@@ -94,11 +99,12 @@ def test_packing_places_every_id_once(documents, texts):
         ids[r.doc_id].append((r.start, r.tokens))
     for pieces in sequences.values():
         assert [o for o, _ in sorted(pieces)] == list(np.cumsum([0] + [n for _, n in sorted(pieces)])[:-1])
+    tokenizer = Tokenizer.from_file(path)
     filled = [sum(n for _, n in p) for p in sequences.values()]
     assert max(filled) <= 256 and sorted(filled)[1] >= 256 - 8
     for i, t in texts:
         if i != 5:  # its rows are repeated
-            whole = encoder(path).tokenizer.encode(t or "", add_special_tokens=False).ids + [2]
+            whole = tokenizer.encode(t or "", add_special_tokens=False).ids + [2]
             assert b"".join(b for _, b in sorted(ids[i])) == np.array(whole, "<u4").tobytes()
 
 
