@@ -7,6 +7,8 @@ the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +33,32 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return without_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(saved(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``rejected`` does not name by their ``doc_id``.
+
+    If ids are missing or repeated, the rows are numbered in the order of their
+    ids first and judged by these numbers, so that each row is judged by itself.
+    """
+    columns = docs.columns
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        numbered = ordered.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+        docs = saved(numbered, "numbered")
+    kept = docs.join(saved(rejected(docs).select("doc_id"), "rejected"), "doc_id", "left_anti")
+    if "given_id" in kept.columns:
+        kept = kept.withColumn("doc_id", F.col("given_id"))
+    return kept.select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each group of near-duplicates; one without an id comes last."""
+    return _without(docs, lambda rows: near_duplicates(rows).where("doc_id != component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents of which benchmark items cover a twentieth or more."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("contaminated"))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(docs, lambda rows: contamination(rows, benchmark).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

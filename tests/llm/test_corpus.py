@@ -294,3 +294,20 @@ def test_pipeline_stages_keep_the_columns(spark, documents, tmp_path):
     kept = {r.doc_id for r in docs.collect()}
     assert 80 in kept and not kept & {81, 82, 91}
     assert {r.doc_id for r in STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == kept
+
+
+def test_pipeline_judges_rows_with_missing_or_repeated_ids_by_themselves(spark, tmp_path):
+    from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_group
+
+    rng = random.Random(8)
+    a, b, c, passage = (" ".join(_prose(rng, 60).split()) for _ in range(4))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return Counter(tuple(r) for r in stage(spark, docs, str(tmp_path)).collect())
+
+    rows = [(1, a), (1, a), (None, a), (1, b), (None, c), (None, c)]
+    assert kept(keep_one_of_each_group, rows) == Counter([(1, a), (1, b), (None, c)])
+    rows = [(None, passage), (None, a), (2, passage), (2, b), (3, c)]
+    assert kept(drop_benchmark_passages, rows) == Counter([(None, a), (2, b), (3, c)])
