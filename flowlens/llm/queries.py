@@ -10,6 +10,7 @@ from flowlens.llm.fingerprints import edit_robustness
 from flowlens.llm.licenses import license_notices
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
+from flowlens.llm.pieces import with_pieces
 from flowlens.llm.quality import document_quality
 from flowlens.llm.sharding import interleaved_shards
 from flowlens.llm.similarity import near_duplicates
@@ -121,3 +122,13 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the group of near-duplicates that each belongs to."""
     return near_duplicates(_table(spark, folder, "documents"), percent=80, width=5)
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded by a merge-type piece vocabulary and decoded again, as digests."""
+    coded = with_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -82,6 +82,9 @@ class WordwiseEncoder:
             texts = pc.replace_substring(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ", mark)
         return pc.split_pattern(put(texts, _SIGN, rf"\1{mark}\2"), mark)
 
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text; null is empty."""
         words, offsets, stands = self._words(pc.fill_null(texts.cast(pa.string()), ""))
@@ -90,7 +93,7 @@ class WordwiseEncoder:
         at = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(at < 0)
         fresh = [distinct[i] for i in new.tolist()]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+        encoded = self._encoded(fresh)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
         ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
