@@ -10,6 +10,7 @@ from flowlens.llm.fingerprints import edit_robustness
 from flowlens.llm.licenses import license_notices
 from flowlens.llm.line_dedup import without_shared_lines
 from flowlens.llm.packing import pack_documents
+from flowlens.llm.phrases import collocations
 from flowlens.llm.pieces import with_pieces
 from flowlens.llm.quality import document_quality
 from flowlens.llm.sharding import interleaved_shards
@@ -132,3 +133,8 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2000 phrases of all documents whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"), least=30, top=2000)

@@ -8,7 +8,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flowlens.sources.writers import shared_folder
 
@@ -37,6 +38,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``name``, a number for each row from 1 without gaps."""
+    rows = saved(df.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part, earlier = F.shiftright("_at", 33), Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One short row per partition, so this table is always small enough to send to all tasks.
+    parts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(parts), part == F.col("_part")).select(*df.columns, place.alias(name))
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
