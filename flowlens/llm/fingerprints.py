@@ -68,6 +68,7 @@ def phrase_names(symbols: np.ndarray, lengths: np.ndarray, levels: int = LEVELS)
         # A phrase starts at every label above both its neighbours.
         peak = (label > np.roll(label, 1)) & (label > np.roll(label, -1))
         peak[first[first + 1 < len(x)] + 1] = False
+        peak[np.append(first[1:], len(x)) - 1] = False  # what follows belongs to another text
         peak[first] = True
         starts = np.flatnonzero(peak)
         x, text = _named(x, starts), text[starts]

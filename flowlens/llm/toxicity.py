@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.tables import cut, text_slices
+from flowlens.llm.tables import cut, saved, text_slices
 
 #: Hashed terms, terms that the model uses, and length of their vectors.
 HASHED, USED, FACTORS = 1 << 20, 2048, 4
@@ -67,12 +67,14 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def _choose_terms(term: np.ndarray, toxic: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The terms whose documents differ most from the others in their labels."""
-    with_term = np.bincount(term, minlength=HASHED)
-    found = np.bincount(term, toxic, minlength=HASHED)
-    expected = with_term * labels.mean()
-    spread = np.sqrt(np.maximum(expected * (1 - labels.mean()), 1e-9))
+def _choose_terms(with_term: np.ndarray, found: np.ndarray, share: float) -> np.ndarray:
+    """The terms whose documents differ most from the others in their labels.
+
+    ``with_term`` counts the documents with each term, ``found`` sums up their
+    labels, and ``share`` is the mean of all labels.
+    """
+    expected = with_term * share
+    spread = np.sqrt(np.maximum(expected * (1 - share), 1e-9))
     strength = np.where(with_term >= 3, np.abs(found - expected) / np.maximum(spread, 0.5), 0)
     chosen = np.argsort(-strength, kind="stable")[:USED]
     return chosen[strength[chosen] > 3]
@@ -99,23 +101,49 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", seed: int
         .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "label").limit(SAMPLE)
     )
     sample = documents.select("doc_id", "text").join(drawn, "doc_id").select("label", "text")
-    rows = sample.mapInArrow(terms, "label double, terms binary").toArrow()
-    y = rows.column("label").to_numpy()
+    rows = saved(sample.mapInArrow(terms, "label double, terms binary"), "terms")
+    y = rows.select("label").toArrow().column("label").to_numpy()
     slots = np.zeros(HASHED + 1, np.int32)
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
         return FactorizationMachine(slots, float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, FACTORS)))
-    found = [np.frombuffer(t, "<u4") for t in rows.column("terms").to_pylist()]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    term, row = np.concatenate(found).astype(np.int64), np.repeat(np.arange(len(y)), sizes)
-    chosen = _choose_terms(term, y[row], y)
+
+    def counts(batches):
+        sums = np.zeros((2, HASHED))
+        for batch in batches:
+            term, label = _pairs(batch, batch.column("label").to_numpy())
+            sums += np.bincount(term, minlength=HASHED), np.bincount(term, label, minlength=HASHED)
+        term = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, (term, *sums[:, term]))), ["term", "n", "found"])
+
+    # At most HASHED rows, so the counts always fit the driver.
+    counted = rows.mapInArrow(counts, "term long, n double, found double").groupBy("term").agg(F.sum("n"), F.sum("found")).toArrow()
+    sums = np.zeros((2, HASHED))
+    sums[:, counted.column(0).to_numpy()] = counted.column(1).to_numpy(), counted.column(2).to_numpy()
+    chosen = _choose_terms(*sums, y.mean())
     slots[chosen] = np.arange(1, len(chosen) + 1)
-    slot = slots[term]
+
+    def used(batches):
+        for batch in batches:
+            term, row = _pairs(batch, np.arange(batch.num_rows))
+            slot = slots[term]
+            found = cut(slot[slot > 0].astype("<u4"), np.bincount(row[slot > 0], minlength=batch.num_rows))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "terms"])
+
+    learned = rows.mapInArrow(used, "label double, terms binary").toArrow().combine_chunks()
+    y = learned.column("label").to_numpy()
+    slot, row = _pairs(learned, np.arange(len(y)))
     x = np.zeros((len(y), len(chosen) + 1), np.float32)
-    x[row[slot > 0], slot[slot > 0]] = 1
+    x[row, slot] = 1
     return FactorizationMachine(slots, *_descend(x, y.astype(np.float32), seed))
 
 
+def _pairs(rows: pa.RecordBatch | pa.Table, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of all rows, each with the value of its row."""
+    found = [np.frombuffer(t, "<u4") for t in rows.column("terms").to_pylist()]
+    return np.concatenate(found).astype(np.int64), np.repeat(values, list(map(len, found)))
+
+
 def _descend(x: np.ndarray, y: np.ndarray, seed: int, epochs: int = 40, batch: int = 512, rate: float = 0.02):
     """Bias, weights and vectors by Adam on the logistic loss."""
     rng = np.random.default_rng(seed)

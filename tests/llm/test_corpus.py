@@ -203,6 +203,15 @@ def test_fingerprints_survive_edits_and_offsets(documents, texts):
     assert fingerprints.likeness(a, b) > 0.9 > 0.4 > fingerprints.likeness(a, c)
 
 
+def test_equal_texts_have_equal_fingerprints_whatever_follows():
+    rng = random.Random(8)
+    texts = [_prose(rng, rng.choice([1, 2, 4, 9, 30]))[: rng.choice([5, 40, 400])] for _ in range(300)]
+    alone = [fingerprints.fingerprints([t])[0].tolist() for t in texts]
+    for order in (texts, texts[::-1], sorted(texts)):
+        beside = dict(zip(order, fingerprints.fingerprints(order)))
+        assert [beside[t].tolist() for t in texts] == alone
+
+
 def test_license_notices_are_found_across_lines(spark):
     notice = "This work is licensed under\nthe GNU General Public License, version 3."
     rows = [(1, f"Some text.\n{notice}\nMore."), (2, "the licence of the work"), (3, None), (4, "RELEASED under the MIT license")]
