@@ -63,6 +63,22 @@ def newest_versions(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def flow_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Flows whose newest version comes from ``incoming``, with the ``old`` one that it replaces.
+
+    ``old`` is a struct of ``v``, ``q``, ``release`` and ``loaded_at``, null for
+    a flow that is not stored yet. Flows that stay as they are have no row.
+    """
+    order, version = _version_order("release", "loaded_at"), F.struct("v", "q", "release", "loaded_at")
+    rows = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
+    return (
+        rows.groupBy(*FLOW_KEY)
+        .agg(F.max_by(version, order).alias("w"), F.max_by(version, F.when(F.col("_stored"), order)).alias("old"))
+        .filter(~F.col("w").eqNullSafe(F.col("old")))
+        .select(*FLOW_KEY, "w.v", "w.q", "w.release", "w.loaded_at", "old")
+    )
+
+
 def newest_by_year(rows: DataFrame, years: list[int], carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (i, j, k) with its newest ``v`` and ``q`` of each year.
 
@@ -146,7 +162,7 @@ def quality_report(trade: DataFrame, countries: DataFrame, max_rows: int) -> Dat
     per_release = flagged.groupBy("release").agg(
         count_if(F.lit(True)).alias("rows"),
         count_if(~has_code("k")).alias("no_code"),
-        count_if(F.trim("k").rlike(r"^[0-9]{1,5}$")).alias("short_code"),
+        count_if(F.trim("k").rlike(r"^[0-9]{1,5}\z")).alias("short_code"),
         count_if(F.col("_ki").isNull()).alias("unknown_exporter"),
         count_if(F.col("_kj").isNull()).alias("unknown_importer"),
         count_if(F.col("v").isNull()).alias("null_value"),

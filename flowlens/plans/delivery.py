@@ -16,6 +16,7 @@ from flowlens.functions import total, usd
 from flowlens.operators import quality as Q
 from flowlens.operators.matching import attach_parties, prefix_join, scope_importers
 from flowlens.plans.analysis import ExposureAnalysis
+from flowlens.plans.flow_table import merge_releases
 from flowlens.plans.reports import analysis
 from flowlens.sources import read_input, run_folder, work_folder, write_table
 from flowlens.sources.schemas import TRADE_FLOWS
@@ -71,27 +72,12 @@ def release_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.release_restatements(Q.curated_flows(_trade(spark, data_dir)))
 
 
-def merge_releases(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
-    """Merge ``rows`` into the newest-version table at ``table_path`` and return it.
-
-    Rows are only ever appended, and :func:`read_latest` picks the winner of each
-    flow. So a merge that dies loses nothing, and one that is repeated, as a
-    stream does after a failure, leaves the table's content unchanged.
-    """
-    Q.newest_versions(Q.curated_flows(rows)).write.mode("append").partitionBy("t").parquet(table_path)
-    return read_latest(spark, table_path)
-
-
-def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of each flow in a table written by :func:`merge_releases`."""
-    return Q.newest_versions(read_curated(spark, table_path))
-
-
 def merge_trade_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each (year, exporter, importer, product) flow, as merged.
 
     The delivered rows are merged into one lasting table below the session's
-    shared folder, which every call for the same input folder adds to.
+    shared folder. Calls for the same input folder share it, and rows that it
+    has taken in before leave it as it is.
     """
     path = work_folder(spark, data_dir, "latest_flows")
     return merge_releases(spark, _trade(spark, data_dir), path)

@@ -1,7 +1,7 @@
 """The scheduled job: take in a release and republish the reports of its years.
 
-All of a job's tables lie in one lasting folder: ``flows`` (appended to by
-each release), a folder per run with its reports, and ``published``, which
+All of a job's tables lie in one lasting folder: ``flows`` (each release adds
+the flows that it changes), a folder per run with its reports, and ``published``, which
 names the run that holds the current reports of each year. That entry is
 written last, in one file, so readers see the old reports or the new ones.
 """
@@ -19,8 +19,10 @@ from flowlens.config import DEFAULT, ExposureConfig
 from flowlens.operators import exposure as X
 from flowlens.operators import quality as Q
 from flowlens.plans.analysis import ExposureAnalysis
-from flowlens.plans.delivery import merge_releases, newest_matches, read_curated
+from flowlens.plans.delivery import newest_matches
+from flowlens.plans.flow_table import merge_releases, stored_rows
 from flowlens.sources import TradeTables, work_folder, write_table
+from flowlens.sources.versions import current_version
 
 PUBLISHED = "t int, release int, run string, finished long"
 
@@ -38,7 +40,7 @@ def take_in_release(spark: SparkSession, delivery: DataFrame, a: ExposureAnalysi
     merge_releases(spark, delivery, f"{home}/flows")
     run = f"run-{uuid.uuid4().hex}"
     write_table(Q.quarantined_rows(delivery), f"{home}/{run}/quarantine")
-    flows = read_curated(spark, f"{home}/flows").filter(F.col("t").isin([y["t"] for y in years]))
+    flows = stored_rows(spark, current_version(spark, f"{home}/flows")).filter(F.col("t").isin([y["t"] for y in years]))
     exposure = X.aggregate_exposure(newest_matches(a, flows), a.efta_members, a.config, by=("t",))
     write_table(exposure, f"{home}/{run}/exposure_by_origin")
     written = spark.read.schema(exposure.schema).parquet(f"{home}/{run}/exposure_by_origin")

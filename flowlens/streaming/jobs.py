@@ -34,7 +34,7 @@ from flowlens.operators import matching as M
 from flowlens.operators import quality as Q
 from flowlens.operators.broadcast import broadcast_dimension
 from flowlens.plans.analysis import ExposureAnalysis
-from flowlens.plans.delivery import merge_releases
+from flowlens.plans.flow_table import merge_releases
 from flowlens.sources import TradeTables, read_input
 from flowlens.sources.schemas import TRADE_FLOWS
 

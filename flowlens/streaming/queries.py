@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.config import DEFAULT, ExposureConfig
-from flowlens.plans.delivery import read_curated, read_latest
+from flowlens.plans.delivery import read_curated
+from flowlens.plans.flow_table import read_latest
 from flowlens.sources import work_folder
 from flowlens.streaming import jobs as J
 

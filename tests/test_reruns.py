@@ -6,11 +6,14 @@ import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, PARITY
 from flowlens.functions.text import flow_code
-from flowlens.plans import delivery, jobs, reports
+from flowlens.plans import delivery, flow_table, jobs, reports
+from flowlens.operators import quality as Q
 from flowlens.sources import current_run
+from flowlens.sources.versions import current_version
 from flowlens.streaming import queries as streams
 
 
@@ -41,10 +44,10 @@ def test_each_configuration_has_its_own_stream(spark, as_folder):
 def test_merges_add_to_one_table(spark, sf0001, tmp_path):
     trade = spark.read.parquet(f"{sf0001}/trade_flows.parquet")
     table = str(tmp_path / "latest")
-    delivery.merge_releases(spark, trade.where("release = 202601"), table)
+    flow_table.merge_releases(spark, trade.where("release = 202601"), table)
     for _ in range(2):  # older rows come late, and twice
-        merged = delivery.merge_releases(spark, trade.where("release = 202501"), table)
-    assert _rows(merged) == _rows(delivery.merge_releases(spark, trade, str(tmp_path / "at_once")))
+        merged = flow_table.merge_releases(spark, trade.where("release = 202501"), table)
+    assert _rows(merged) == _rows(flow_table.merge_releases(spark, trade, str(tmp_path / "at_once")))
 
 
 def test_a_run_replaces_the_current_reports(spark, sf0001):
@@ -70,3 +73,35 @@ def test_a_code_with_a_line_end_is_cleaned(spark):
 def test_quarantine_is_written(spark, sf0001):
     rows = delivery.trade_quarantine(spark, sf0001)
     assert rows.inputFiles() and "quarantine" in rows.inputFiles()[0] and rows.count() > 0
+
+
+def test_a_release_taken_in_again_leaves_the_table_as_it_is(spark, sf0001, tmp_path, monkeypatch):
+    trade = spark.read.parquet(f"{sf0001}/trade_flows.parquet")
+    home = str(tmp_path / "flows")
+    for release in (202501, 202601):
+        flow_table.merge_releases(spark, trade.where(f"release = {release}"), home)
+    before = current_version(spark, home)
+    for release in (202601, 202501, 202601):
+        flow_table.merge_releases(spark, trade.where(f"release = {release}"), home)
+    assert current_version(spark, home) == before
+    monkeypatch.setattr(flow_table, "STALE_SHARE", 0)
+    restated = trade.where("release = 202601").limit(500).withColumn("release", F.lit(202701)).withColumn("v", F.lit(1).cast("decimal(18,3)"))
+    merged = flow_table.merge_releases(spark, restated, home)
+    after = current_version(spark, home)
+    assert len(after.of("flows")) == 1 and after.of("flows")[0].rows == merged.count()
+    assert _rows(merged) == _rows(Q.newest_versions(Q.curated_flows(trade.unionByName(restated))))
+
+
+def test_readers_do_not_see_unfinished_merges(spark, sf0001, tmp_path, monkeypatch):
+    trade = spark.read.parquet(f"{sf0001}/trade_flows.parquet")
+    home = str(tmp_path / "flows")
+    before = _rows(flow_table.merge_releases(spark, trade.where("release = 202501"), home))
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(flow_table, "commit", stopped)
+        flow_table.merge_releases(spark, trade, home)
+    assert _rows(flow_table.read_latest(spark, home)) == before
+    assert _rows(flow_table.merge_releases(spark, trade, home)) == _rows(Q.newest_versions(Q.curated_flows(trade)))

@@ -20,7 +20,8 @@ from compare import norm_rows, sort_key
 from flowlens.config import DEFAULT
 from flowlens.operators import quality as Q
 from flowlens.plans.analysis import ExposureAnalysis
-from flowlens.plans.delivery import read_curated, read_latest
+from flowlens.plans.delivery import read_curated
+from flowlens.plans.flow_table import read_latest
 from flowlens.sources import TradeTables
 from flowlens.streaming import jobs as J
 
