@@ -63,3 +63,27 @@ def has_code(c: Column | str) -> Column:
 def strip_leading_zeros(c: Column | str) -> Column:
     """Drop leading zeros, the way a code read as a number loses them."""
     return F.regexp_replace(as_col(c), r"^0+", "")
+
+
+def repaired_encoding(text: str) -> str | None:
+    """``text`` as it was before UTF-8 was read as Windows-1252, or ``None`` if it wasn't.
+
+    ``'CÃ´te'`` gives ``'Côte'``. A text that went wrong several times is
+    repaired as often. Characters that Windows-1252 lacks stand for their own
+    code point, as lenient decoders have it.
+    """
+    found = None
+    while not text.isascii():
+        try:
+            text = b"".join(_single_byte(c) for c in text).decode("utf-8")
+        except ValueError:
+            break
+        found = text
+    return found
+
+
+def _single_byte(character: str) -> bytes:
+    try:
+        return character.encode("cp1252")
+    except UnicodeEncodeError:
+        return character.encode("latin-1")

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from compare import assert_same
-from flowlens.plans import delivery, flow_reports, jobs, refresh, reports, sourcing
+from flowlens.plans import delivery, flow_reports, jobs, refresh, reports, revisions, routes, sourcing, suggestions, unit_values
+from flowlens.plans import sourcing_sql as Q
 from flowlens.plans import sql_equivalents as S
 
 CASES = {
@@ -90,6 +91,12 @@ CASES = {
     "indirect_exposure": (sourcing.indirect_exposure, S.INDIRECT_EXPOSURE_SQL),
     "exposure_change_causes": (sourcing.exposure_change_causes, S.EXPOSURE_CHANGE_CAUSES_SQL),
     "release_refresh_run": (refresh.release_refresh_run, S.RELEASE_REFRESH_RUN_SQL),
+    "exposure_revision_run": (revisions.exposure_revision_run, Q.EXPOSURE_REVISION_RUN_SQL),
+    "rerouting_suspects": (routes.rerouting_suspects, Q.REROUTING_SUSPECTS_SQL),
+    "alternative_suppliers": (routes.alternative_suppliers, Q.ALTERNATIVE_SUPPLIERS_SQL),
+    "exposure_estimated_weight": (unit_values.exposure_estimated_weight, Q.EXPOSURE_ESTIMATED_WEIGHT_SQL),
+    "suspect_unit_values": (unit_values.suspect_unit_values, Q.SUSPECT_UNIT_VALUES_SQL),
+    "suggested_good_codes": (suggestions.suggested_good_codes, Q.SUGGESTED_GOOD_CODES_SQL),
 }
 
 # Reports whose row order is fully determined by their sort keys.
