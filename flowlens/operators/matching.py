@@ -96,20 +96,31 @@ def prefix_join(
     more than once, and repeated entries give repeated rows.
 
     When the entries fit the broadcast limit, the join is a broadcast hash
-    join on the exporter with ``startswith`` as a residual test: one pass over
-    the flows, no shuffle, and the skew of a hot exporter does not matter.
+    join on exporter and chapter with ``startswith`` as a residual test: one
+    pass over the flows, no shuffle, and the skew of a hot exporter does not
+    matter. A flow is tested only against entries of its own chapter.
     Otherwise each flow is expanded into the prefixes of its code that have
     an entry length and equi-joined on (exporter, prefix), a shuffle join
     that adaptive execution can split where keys are skewed.
     """
     side = _entry_side(entries)
     if fits_dimension(side, config):
-        return flows.join(F.broadcast(side), "exporter_iso3").filter(
-            F.col("k").startswith(F.col("hs_code"))
+        return (
+            flows.withColumn("_chapter", F.substring("k", 1, 2))
+            .join(F.broadcast(_by_chapter(side)), ["exporter_iso3", "_chapter"])
+            .filter(F.col("k").startswith(F.col("hs_code")))
+            .drop("_chapter")
         )
     return exploded_prefix_join(flows, entries)
 
 
+def _by_chapter(side: DataFrame) -> DataFrame:
+    """Entries with the ``_chapter`` of the codes that they match; one of a single digit covers several."""
+    digit = F.array(F.col("hs_code"), *(F.concat("hs_code", F.lit(str(n))) for n in range(10)))
+    chapters = F.when(F.length("hs_code") == 1, digit).otherwise(F.array(F.substring("hs_code", 1, 2)))
+    return side.withColumn("_chapter", F.explode(chapters))
+
+
 def exploded_prefix_join(flows: DataFrame, entries: DataFrame) -> DataFrame:
     """The shuffle form of :func:`prefix_join`, for entries of any size.
 

@@ -92,7 +92,7 @@ def unmatched_watchlist(spark: SparkSession, data_dir: str, config: ExposureConf
     a = analysis(spark, data_dir, config)
     keys = a.scoped.select("exporter_iso3", "k").distinct()
     hit = (
-        M.prefix_join(keys, a.watchlist, config)
+        M.prefix_join(keys, a.watchlist, a.config)
         .select(F.col("exporter_iso3").alias("origin_iso3"), "good", "hs_code")
         .distinct()
     )
@@ -141,7 +141,7 @@ def exposure_longest_prefix(spark: SparkSession, data_dir: str,
     pick per cell groups by the cells' own keys, so no shuffle is added.
     """
     a = analysis(spark, data_dir, config)
-    pairs = M.prefix_join(a.scoped_cells, a.watchlist, config)
+    pairs = M.prefix_join(a.scoped_cells, a.watchlist, a.config)
     best = pairs.groupBy("importer_iso3", "exporter_iso3", "k").agg(
         F.min_by(
             F.struct("good", VALUE, WEIGHT, "flow_rows"),
@@ -166,7 +166,7 @@ def origin_concentration(spark: SparkSession, data_dir: str,
     smaller code) and ``top_origin_share`` its share.
     """
     a = analysis(spark, data_dir, config)
-    pairs = M.prefix_join(a.scoped_cells, a.watchlist, config)
+    pairs = M.prefix_join(a.scoped_cells, a.watchlist, a.config)
     per_good = pairs.groupBy("importer_iso3", "exporter_iso3", "k", "good").agg(
         F.first(VALUE).alias(VALUE)
     )

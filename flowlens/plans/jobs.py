@@ -9,8 +9,9 @@ must not exist yet, and returns how many rows each report has.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +83,12 @@ def nonempty_checks(spark: SparkSession, data_dir: str, config: ExposureConfig =
     return rows
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df``, and the number of its rows once it has been written or checkpointed; counting takes no job of its own."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get.get("rows", 0)
+
+
 def run_exposure_reports(
     spark: SparkSession,
     data_dir: str,
@@ -102,22 +109,25 @@ def run_exposure_reports(
         raise ValueError("no flagged listing resolves to a country")
     write_csv_report(a.unresolved.orderBy("Country"), f"{out_dir}/unresolved_countries", single_file=True)
     log.info("unresolved listing countries written to %s/unresolved_countries", out_dir)
-    matches = a.matches.checkpoint()
-    if matches.isEmpty():
+    matches, matched = _counted(a.matches)
+    matches = matches.checkpoint()
+    if not matched():
         raise ValueError("no trade flow matches a flagged listing")
     if frames["coded_good"].isEmpty():
         raise ValueError("no flagged listing has a good with a product code")
-    exposure = a.exposure.checkpoint()
-    if exposure.isEmpty():
+    exposure, exposed = _counted(a.exposure)
+    exposure = exposure.checkpoint()
+    if not exposed():
         raise ValueError("no in-scope trade flow matches a flagged listing")
 
     # Every report below is rebuilt from the two checkpointed tables.
     b = a.reusing(exposure=exposure, matches=matches)
     counts = []
     for name, df in b.reports().items():
-        report = df if name in LARGE_REPORTS else df.checkpoint()
-        write_csv_report(format_report(report), f"{out_dir}/{name}", single_file=name not in LARGE_REPORTS)
-        counts.append((name, report.count()))
+        # A small report is checkpointed, so that merging it into one file doesn't merge the tasks that build it.
+        report, rows = _counted(format_report(df if name in LARGE_REPORTS else df.checkpoint()))
+        write_csv_report(report, f"{out_dir}/{name}", single_file=name not in LARGE_REPORTS)
+        counts.append((name, rows()))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

@@ -259,7 +259,7 @@ def top_origins_per_importer(spark: SparkSession, data_dir: str, config: Exposur
 def bloc_good_totals(spark: SparkSession, data_dir: str, config: ExposureConfig = DEFAULT) -> DataFrame:
     """Exposure per good of the EU bloc and of the EU plus EFTA bloc, no limit."""
     a = analysis(spark, data_dir, config)
-    rows = X.by_bloc(a.exposure, a.bloc_labels, config)
+    rows = X.by_bloc(a.exposure, a.bloc_labels, a.config)
     return X.sum_by(rows, "bloc", "good").select("bloc", "good", X.VALUE, X.WEIGHT)
 
 
@@ -268,7 +268,7 @@ def bloc_exposure_by_origin(spark: SparkSession, data_dir: str, config: Exposure
     from pyspark.sql import Window
 
     a = analysis(spark, data_dir, config)
-    rows = X.sum_by(X.by_bloc(a.exposure, a.bloc_labels, config), "bloc", "exporter_iso3")
+    rows = X.sum_by(X.by_bloc(a.exposure, a.bloc_labels, a.config), "bloc", "exporter_iso3")
     bloc_total = F.sum(X.VALUE).over(Window.partitionBy("bloc"))
     return rows.select(
         "bloc",

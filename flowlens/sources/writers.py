@@ -11,6 +11,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: One row per published run of a job.
+PUBLISHED = "run string, finished long"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -85,10 +89,11 @@ def publish_run(spark: SparkSession, folder: str) -> None:
     all of it is written, and a run that fails leaves the one before current.
     """
     job, _, run = folder.rpartition("/")
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{job}/published")
+    spark.createDataFrame([(run, time.time_ns())], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{job}/published")
 
 
 def current_run(spark: SparkSession, data_dir: str, name: str) -> str:
     """The run folder that job ``name`` on ``data_dir`` published last."""
     job = work_folder(spark, data_dir, name)
-    return f"{job}/{spark.read.parquet(f'{job}/published').agg({'run': 'max'}).first()[0]}"
+    finished = spark.read.schema(PUBLISHED).parquet(f"{job}/published")
+    return f"{job}/{finished.agg(F.max_by('run', F.struct('finished', 'run'))).first()[0]}"

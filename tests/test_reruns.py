@@ -12,7 +12,8 @@ from flowlens.config import DEFAULT, PARITY
 from flowlens.functions.text import flow_code
 from flowlens.plans import delivery, flow_table, jobs, reports
 from flowlens.operators import quality as Q
-from flowlens.sources import current_run
+from flowlens.operators.matching import exploded_prefix_join, prefix_join
+from flowlens.sources import current_run, publish_run, work_folder
 from flowlens.sources.versions import current_version
 from flowlens.streaming import queries as streams
 
@@ -105,3 +106,18 @@ def test_readers_do_not_see_unfinished_merges(spark, sf0001, tmp_path, monkeypat
         flow_table.merge_releases(spark, trade, home)
     assert _rows(flow_table.read_latest(spark, home)) == before
     assert _rows(flow_table.merge_releases(spark, trade, home)) == _rows(Q.newest_versions(Q.curated_flows(trade)))
+
+
+def test_the_run_that_finished_last_is_current(spark, tmp_path):
+    job = work_folder(spark, str(tmp_path), "two_runs")
+    for run in ("run-b", "run-a"):  # started in the same second, so their names don't tell
+        publish_run(spark, f"{job}/{run}")
+    assert current_run(spark, str(tmp_path), "two_runs") == f"{job}/run-a"
+
+
+def test_entries_of_any_length_match_by_prefix(spark):
+    flows = spark.createDataFrame([("A", k) for k in ("010203", "5", "51", "510000", "999999")], "exporter_iso3 string, k string")
+    entries = spark.createDataFrame([("A", "g", c) for c in ("5", "51", "0102", "010203", "99999")] + [("B", "g", "0")], "origin_iso3 string, good string, hs_code string")
+    found = {(r.k, r.hs_code) for r in prefix_join(flows, entries).collect()}
+    assert found == {(r.k, r.hs_code) for r in exploded_prefix_join(flows, entries).collect()}
+    assert found == {("010203", "0102"), ("010203", "010203"), ("5", "5"), ("51", "5"), ("51", "51"), ("510000", "5"), ("510000", "51"), ("999999", "99999")}
