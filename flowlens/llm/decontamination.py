@@ -105,12 +105,12 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[Windows]:
     yield block
 
 
-def _occurrences(block: dict, terms: np.ndarray, lengths: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows found in an index block, and the places where they start."""
+def _occurrences(block: dict, terms: np.ndarray, lengths: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows found in an index block, the places where they start, and those of their rarest terms."""
     known, ends, places = (np.frombuffer(block[c], t) for c, t in (("terms", "<u8"), ("ends", "<i4"), ("places", "<i4")))
     nothing = np.empty(0, np.int64)
     if not len(known) or not len(terms):
-        return nothing, nothing
+        return nothing, nothing, nothing
     counts = np.diff(ends, prepend=0).astype(np.int64)
     used = np.arange(terms.shape[1]) < lengths[:, None]
     term = np.minimum(np.searchsorted(known, terms), len(known) - 1)
@@ -131,7 +131,7 @@ def _occurrences(block: dict, terms: np.ndarray, lengths: np.ndarray, slop: int)
         near = np.minimum(np.searchsorted(keys, wanted - slop), len(keys) - 1)
         fits = ~used[at, offset] | (np.abs(keys[near] - wanted) <= slop)
         at, start = at[fits], start[fits]
-    return window[at], np.maximum(start, 0)
+    return window[at], start, start + rarest[at, 0]
 
 
 def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0) -> DataFrame:
@@ -139,7 +139,7 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop
 
     ``matches`` lists ``item_id`` and the words from ``start`` up to ``stop``
     that windows of ``window`` consecutive item words cover; an item with
-    fewer words is one window. With ``slop`` (under ``GAP``), the other terms
+    fewer words is one window. With ``slop`` (with ``window``, at most ``GAP`` words), the other terms
     may stand so many words from their places beside the rarest: a proximity
     match. Documents without a match have an empty list. The benchmark is sent
     to the executors in blocks of bounded size.
@@ -155,6 +155,8 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop
     ])
     kinds = [to_arrow_type(f.dataType) for f in schema]
     spark = index.sparkSession
+    if slop + window > GAP:
+        raise ValueError(f"slop and window may be {GAP} words together")
 
     def searched(block: Windows) -> DataFrame:
         sent = spark.sparkContext.broadcast(block.arrays())
@@ -164,12 +166,15 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop
             first_pair = np.searchsorted(has, np.arange(len(lengths) + 1))
             for batch in batches:
                 for row in batch.to_pylist():
-                    found, start = _occurrences(row, terms, lengths, slop)
+                    found, start, place = _occurrences(row, terms, lengths, slop)
                     n_words = np.array(row["n_words"], np.int64)
                     first = np.cumsum(n_words + GAP) - n_words
-                    doc = np.searchsorted(first, start, "right") - 1
+                    # With slop, a window may reach beyond the document that holds its rarest term.
+                    doc = np.searchsorted(first, place, "right") - 1
+                    start = start - first[doc]
+                    stop = np.minimum(start + lengths[found], n_words[doc])
                     n = first_pair[found + 1] - first_pair[found]
-                    spans = np.repeat(np.stack([doc, n * 0, start - first[doc], start - first[doc] + lengths[found]]), n, axis=1)
+                    spans = np.repeat(np.stack([doc, n * 0, np.maximum(start, 0), stop]), n, axis=1)
                     spans[1] = item[np.repeat(first_pair[found] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
                     matches = [[] for _ in n_words]
                     for d, i, a, b in spans[:, np.lexsort(spans[2::-1])].T.tolist():

@@ -176,6 +176,16 @@ def test_proximity_search_allows_moved_words(spark):
     assert hits(0) == {2} and hits(1) == {1, 2}
 
 
+def test_proximity_matches_stay_in_their_document(spark):
+    docs = spark.createDataFrame([(1, "x y z"), (2, "b a a")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(9, "a a b")], "item_id long, text string")
+    found = decontamination.find_passages(decontamination.build_index(docs), items, 13, 3).collect()
+    spans = {r.doc_id: [(m.start, m.stop) for m in r.matches] for r in found if r.matches}
+    assert spans.keys() == {2} and all(0 <= a < b <= 3 for a, b in spans[2])
+    with pytest.raises(ValueError, match="words together"):
+        decontamination.find_passages(decontamination.build_index(docs), items, 13, 60)
+
+
 def test_shards_have_equal_counts_and_mixture(documents, texts):
     rows = interleaved_shards(documents.select("doc_id", "source"), shards=4).collect()
     slots = defaultdict(list)
