@@ -14,13 +14,15 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from flowlens.llm.tables import saved, text_slices, utf8
 
+#: Bits of the filter that finds the documents which may lose lines; it is sent to all tasks.
+FILTER_BITS = 1 << 26
 #: Stripped at both ends of a line before lines are compared.
 BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -162,6 +164,23 @@ def _kept_lines(text: pa.Array, keep: pa.Array) -> pa.Array:
     return pa.array(map(kept, text.to_pylist(), keep.to_pylist()), pa.string())
 
 
+def _parted(documents: DataFrame, bitmaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``documents`` that may have a bitmap, and those that certainly have none.
+
+    The document of each bitmap sets one bit of a filter. Its size is bounded;
+    with very many documents it fills up and rules out fewer.
+    """
+    def place(doc: Column, text: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(doc, text), F.lit(FILTER_BITS))
+        return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+
+    word, bit = place(bitmaps["_doc"], bitmaps["_text"])
+    bits = F.broadcast(bitmaps.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(documents["doc_id"], F.xxhash64(documents["text"]))
+    found = (word == bits["_word"]) & (bits["_bits"].bitwiseAND(bit) != 0)
+    return documents.join(bits, found, "left_semi"), documents.join(bits, found, "left_anti")
+
+
 def without_shared_lines(
     documents: DataFrame, min_docs: int = 5, min_chars: int = 40, counts: bool = False
 ) -> DataFrame:
@@ -169,19 +188,26 @@ def without_shared_lines(
 
     The other lines stay as they are, joined by line ends; a document may end
     up empty. Null texts stay null. All columns are kept; with ``counts``,
-    ``n_lines`` (before) and ``n_dropped`` are added or replaced.
+    ``n_lines`` (before) and ``n_dropped`` are added or replaced. Only documents
+    that may lose lines are shuffled to meet their bitmaps.
     """
     bitmaps = saved(keep_bitmaps(documents, min_docs, min_chars), "bitmaps")
-    joined = documents.join(
-        bitmaps, (F.xxhash64(documents["text"]) == bitmaps["_text"]) & documents["doc_id"].eqNullSafe(bitmaps["_doc"]), "left"
+    changed, same = _parted(documents, bitmaps)
+
+    def result(rows: DataFrame, given: DataFrame, text: Column, n_dropped: Column) -> DataFrame:
+        kept = {c: text if c == "text" else given[c] for c in documents.columns}
+        if counts:
+            n_lines = F.length(given["text"]) - F.length(F.replace(given["text"], F.lit("\n"))) + 1
+            kept = {c: column for c, column in kept.items() if c not in ("n_lines", "n_dropped")} | {
+                "n_lines": F.coalesce(n_lines, F.lit(1)).cast("long"),
+                "n_dropped": F.coalesce(n_dropped, F.lit(0)).cast("long"),
+            }
+        return rows.select(*(column.alias(c) for c, column in kept.items()))
+
+    # Named anew, as the filter comes from the same table.
+    maps = bitmaps.select(*(F.col(c).alias(c) for c in bitmaps.columns))
+    joined = changed.join(
+        maps, (F.xxhash64(changed["text"]) == maps["_text"]) & changed["doc_id"].eqNullSafe(maps["_doc"]), "left"
     )
-    text = F.coalesce(_kept_lines(F.when(F.col("keep").isNotNull(), documents["text"]), F.col("keep")), documents["text"])
-    kept = [text.alias(c) if c == "text" else documents[c] for c in documents.columns]
-    if counts:
-        n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-        kept = [c for c, name in zip(kept, documents.columns) if name not in ("n_lines", "n_dropped")]
-        kept += [
-            F.coalesce(n_lines, F.lit(1)).cast("long").alias("n_lines"),
-            F.coalesce(bitmaps["n_dropped"], F.lit(0)).alias("n_dropped"),
-        ]
-    return joined.select(*kept)
+    text = F.coalesce(_kept_lines(F.when(maps["keep"].isNotNull(), changed["text"]), maps["keep"]), changed["text"])
+    return result(joined, changed, text, maps["n_dropped"]).union(result(same, same, same["text"], F.lit(0)))
