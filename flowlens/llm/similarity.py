@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,11 +130,12 @@ class Signatures:
     """The lists that a shingle set is entered in."""
 
     def __init__(self, counts: np.ndarray, percent: int):
-        # What a counter holds beyond the usual load is due to frequent shingles.
         usual = counts.mean()
+        # Shingles are ordered by their counters. All counters hold much alike of rare shingles,
+        # so a shingle of a few dozen texts already comes late among those of its set.
         self.counts = counts
+        # What a counter holds beyond the usual load is due to very frequent shingles.
         self.excess = np.maximum(0, counts - 2 * usual).astype(np.int64)
-        self.level = np.ceil(np.log2(self.excess + 1)).astype(np.uint8)
         self.percent = percent
         members = max(0.0, float((counts.astype(float) ** 2).sum() / max(1, counts.sum()) - usual - 1))
         # A set is compared with one member of a list, however long that is, so
@@ -164,7 +165,7 @@ class Signatures:
         """
         size = len(shingles)
         counter = (shingles % np.uint64(COUNTERS)).astype(np.int64)
-        order = np.lexsort((shingles, self.level[counter]))[: self.prefix(size) + 1]
+        order = np.lexsort((shingles, self.counts[counter]))[: self.prefix(size) + 1]
         first, excess = shingles[order], self.excess[counter[order]]
         names, rows, reach = [], [], []
         if size <= self.boundary:
@@ -179,8 +180,18 @@ class Signatures:
         return np.concatenate(names), np.concatenate(rows) // LIST_ROWS + 1, np.concatenate(reach)
 
 
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether two members of a list, given the prefixes of their columns, can share what they must."""
+    size = F.col(f"{a}size") + F.col(f"{b}size")
+    return (100 + percent) * F.least(f"{a}reach", f"{b}reach") >= percent * size
+
+
 def _lists(documents: DataFrame, signatures: Signatures, width: int) -> DataFrame:
-    """Lists of two sets or more: ``list``, ``set``, ``size``, ``reach``, and ``lead``, the list's set of lowest rank."""
+    """The members of lists: ``list``, ``set``, ``size``, ``reach``, and ``lead``, the list's set of lowest rank.
+
+    A list of two has one row, for the set that does not lead it, and none if
+    the two can't be similar; ``longer`` marks the lists of more.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(signatures)
 
     def enter(batches):
@@ -209,11 +220,13 @@ def _lists(documents: DataFrame, signatures: Signatures, width: int) -> DataFram
     entries = documents.select("text").mapInArrow(enter, "list long, part int, set long, size int, reach int, rank long")
     # One sort by (list, part) serves both the leader and the test for company.
     together = Window.partitionBy("list", "part")
+    led = F.expr("lead.set != set") & _possible("", "lead.", signatures.percent)
     lists = saved(
         entries.select(
             "*", F.min(F.struct("rank", "set", "size", "reach")).over(together).alias("lead"),
+            ((F.count("*").over(together) > 2) | (F.col("part") > 0)).alias("longer"),
             (F.min("set").over(together) != F.max("set").over(together)).alias("_shared"),
-        ).where("_shared or part > 0").drop("_shared", "rank"),
+        ).where((F.col("part") > 0) | (F.col("_shared") & (F.col("longer") | led))).drop("_shared", "rank"),
         "lists",
     )
     split = lists.where("part > 0")
@@ -293,14 +306,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
             pairs = pairs.join(sets.select(F.col("set").alias(node), F.col("shingles").alias(f"_{node}")), node)
         return pairs.where(similar("_a", "_b")).select("a", "b")
 
-    # What two sets must share, and what they can share at most.
-    possible = (100 + percent) * F.least("reach_a", "reach_b") >= percent * (F.col("size_a") + F.col("size_b"))
     # First, every member of a list against the one that leads it.
     led = saved(
-        lists.where("lead.set != set").select(
-            F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"),
-            F.col("lead.set").alias("b"), F.col("lead.size").alias("size_b"), F.col("lead.reach").alias("reach_b"),
-        ).groupBy("a", "b").agg(F.max(possible).alias("possible")),
+        lists.where("lead.set != set")
+        .groupBy(F.col("set").alias("a"), F.col("lead.set").alias("b"))
+        .agg(F.max(_possible("", "lead.", percent)).alias("possible"), F.max("longer").alias("longer")),
         "led",
     )
     links = saved(linked(led.where("possible").select("a", "b")), "links")
@@ -311,11 +321,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         return rows.join(found, node, "left").withColumn(f"root_{node}", F.coalesce("_root", node)).drop("_root")
 
     # Then the members outside the component of their list's leader against all others.
-    apart = saved(with_root(with_root(led, "a"), "b").where("root_a != root_b").select("a", "b", "root_a"), "apart")
-    strays = lists.select("list", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"), F.col("lead.set").alias("b"))
-    strays = strays.join(apart, ["a", "b"]).drop("b")
-    others = lists.select("list", F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
-    pairs = strays.join(others, "list").where((F.col("a") != F.col("b")) & possible).select("a", "b", "root_a").distinct()
+    apart = with_root(with_root(led.where("longer"), "a"), "b").where("root_a != root_b")
+    apart = saved(apart.select(F.col("a").alias("set"), F.col("b").alias("leader"), "root_a"), "apart")
+    longer = lists.where("longer").select("list", "set", "size", "reach", F.col("lead.set").alias("leader"))
+    strays = longer.join(apart, ["set", "leader"]).alias("stray")
+    pairs = strays.join(longer.alias("other"), "list").where(
+        F.expr("stray.set != other.set and other.set != other.leader") & _possible("stray.", "other.", percent)
+    ).select(F.col("stray.set").alias("a"), F.col("other.set").alias("b"), "root_a").distinct()
     pairs = saved(with_root(pairs, "b").where("root_a != root_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     more = saved(linked(pairs), "links")
     roots = components(links.unionByName(more))
