@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from flowlens.llm.tables import saved, text_slices, utf8
+from flowlens.llm.tables import concluded, saved, text_slices, utf8
 
 #: Bits of the filter that finds the documents which may lose lines; it is sent to all tasks.
 FILTER_BITS = 1 << 26
@@ -191,7 +191,7 @@ def without_shared_lines(
     ``n_lines`` (before) and ``n_dropped`` are added or replaced. Only documents
     that may lose lines are shuffled to meet their bitmaps.
     """
-    bitmaps = saved(keep_bitmaps(documents, min_docs, min_chars), "bitmaps")
+    bitmaps = concluded(lambda: keep_bitmaps(documents, min_docs, min_chars), "bitmaps")
     changed, same = _parted(documents, bitmaps)
 
     def result(rows: DataFrame, given: DataFrame, text: Column, n_dropped: Column) -> DataFrame:

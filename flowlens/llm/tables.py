@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from flowlens.sources.writers import shared_folder
 #: Bytes of text that a Python worker handles at once.
 BATCH_BYTES = 1 << 21
 
+#: Folders made by the work that :func:`concluded` runs.
+_on_the_way: ContextVar[list | None] = ContextVar("on_the_way", default=None)
+
 
 def passing_folder(spark: SparkSession, name: str) -> str:
     """A new folder in the shared folder; it goes when the driver's JVM ends."""
@@ -24,6 +28,8 @@ def passing_folder(spark: SparkSession, name: str) -> str:
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if (made := _on_the_way.get()) is not None:
+        made.append((files, path))
     return folder
 
 
@@ -38,6 +44,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def concluded(work: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``work`` returns, saved; the tables that it saved on the way are removed.
+
+    ``work`` must not hand out DataFrames over these tables in other ways.
+    """
+    made: list = []
+    before = _on_the_way.set(made)
+    try:
+        result = work()
+    finally:
+        _on_the_way.reset(before)
+    result = saved(result, name)
+    for files, path in made:
+        files.delete(path, True)
+    return result
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` with ``name``, a number for each row from 1 without gaps."""
     rows = saved(df.withColumn("_at", F.monotonically_increasing_id()), "numbered")

@@ -7,13 +7,14 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlens.llm import decontamination, fingerprints, similarity
+from flowlens.llm import decontamination, fingerprints, line_dedup, similarity
 from flowlens.llm.decontamination import contamination
 from flowlens.llm.license_templates import TEMPLATES
 from flowlens.llm.licenses import license_notices
@@ -22,6 +23,7 @@ from flowlens.llm.packing import pack_documents
 from flowlens.llm.quality import document_quality
 from flowlens.llm.sharding import interleaved_shards
 from flowlens.llm.similarity import near_duplicates
+from flowlens.llm.tables import concluded, saved
 from flowlens.llm.token_files import ids_crc32, read_token_files, write_token_files
 from flowlens.llm.tokens import encoder, tokenizer_file
 from flowlens.llm.toxicity import fit, toxicity
@@ -127,6 +129,29 @@ def test_shared_lines_stay_in_the_last_document_only(documents, texts):
     assert sum(n for (_, _, n, _), _ in kept.items()) >= 22 and set(documents.columns) < set(rows.columns)
 
 
+def test_full_filter_of_changed_documents_loses_none(documents, monkeypatch):
+    def rows() -> Counter:
+        return Counter(map(tuple, without_shared_lines(documents, counts=True).select("doc_id", "n_dropped", "text").collect()))
+
+    whole = rows()
+    monkeypatch.setattr(line_dedup, "FILTER_BITS", 2)  # rules out next to nothing
+    assert rows() == whole and any(n for _, n, _ in whole)
+
+
+def test_concluded_work_leaves_only_its_result(spark):
+    files = []
+
+    def work():
+        first = saved(spark.range(5), "first")
+        files.extend(first.inputFiles())
+        return first.where("id > 2")
+
+    other = saved(spark.range(2), "other")
+    assert sorted(r.id for r in concluded(work, "result").collect()) == [3, 4]
+    assert other.count() == 2
+    assert files and not any(Path(f.removeprefix("file://")).exists() for f in files)
+
+
 @pytest.mark.parametrize("list_rows", [5_000, 3])
 def test_near_duplicates_are_those_of_all_pairs(documents, texts, monkeypatch, list_rows):
     monkeypatch.setattr(similarity, "LIST_ROWS", list_rows)
