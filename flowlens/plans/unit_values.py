@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT, ExposureConfig
@@ -48,30 +48,24 @@ def exposure_estimated_weight(spark: SparkSession, data_dir: str, config: Exposu
     )
 
 
-def _middle(values: F.Column) -> F.Column:
-    """Median of a sorted array."""
-    n = F.size(values)
-    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
+def _with_median(flows: DataFrame, value: str, name: str) -> DataFrame:
+    """``flows`` with ``name``, the median of ``value`` in their product and year, and ``n``, its number of flows."""
+    group = Window.partitionBy("t", "k")
+    ranked = flows.withColumn("_rank", F.row_number().over(group.orderBy(value))).withColumn("n", F.count("*").over(group))
+    middle = F.abs(2 * F.col("_rank") - F.col("n") - 1) <= 1
+    return ranked.withColumn(name, F.avg(F.when(middle, F.col(value))).over(group)).drop("_rank")
 
 
 def suspect_unit_values(spark: SparkSession, data_dir: str, least: int = 10, spreads: float = 5.0) -> DataFrame:
     """Flows whose value per ton is far from what is usual for the product and year.
 
     Far is more than ``spreads`` times the median distance from the median, on
-    a logarithmic scale. A product has one flow per pair of countries and year,
-    so each group is small enough to be sorted in one row.
+    a logarithmic scale. Medians are found by sorting the flows of a product,
+    which Spark does on disk where they are many.
     """
     latest = Q.newest_versions(Q.curated_flows(read_input(spark, data_dir, "trade_flows"))).filter("v > 0 and q > 0")
     per_ton = usd("v").cast("double") / F.col("q").cast("double")
     flows = latest.select("t", "i", "j", "k", per_ton.alias("usd_per_ton"), F.log(per_ton).alias("x"))
-    groups = (
-        flows.groupBy("t", "k").agg(F.collect_list(F.struct("i", "j", "usd_per_ton", "x")).alias("flows"))
-        .filter(F.size("flows") >= least)
-        .withColumn("centre", _middle(F.array_sort("flows.x")))
-        .withColumn("spread", _middle(F.array_sort(F.transform("flows", lambda f: F.abs(f["x"] - F.col("centre"))))))
-        .filter("spread > 0.000001")
-    )
-    far = F.filter("flows", lambda f: F.abs(f["x"] - F.col("centre")) > spreads * F.col("spread"))
-    return groups.select("t", "k", F.exp("centre").alias("typical_usd_per_ton"), F.inline(far)).select(
-        "t", "i", "j", "k", "usd_per_ton", "typical_usd_per_ton"
-    )
+    centred = _with_median(flows, "x", "centre").filter(F.col("n") >= least).withColumn("off", F.abs(F.col("x") - F.col("centre")))
+    far = _with_median(centred, "off", "spread").filter((F.col("spread") > 0.000001) & (F.col("off") > spreads * F.col("spread")))
+    return far.select("t", "i", "j", "k", "usd_per_ton", F.exp("centre").alias("typical_usd_per_ton"))
