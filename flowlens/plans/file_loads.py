@@ -44,6 +44,27 @@ def _ledger(spark: SparkSession, version: Version) -> DataFrame:
     return spark.read.schema(ENTRY).parquet(*paths) if paths else spark.createDataFrame([], ENTRY)
 
 
+def _read(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The rows of the files ``names`` of a delivery, with the ``path`` that each was read from."""
+    if not names:
+        return spark.createDataFrame([], TRADE_FLOWS).withColumn("path", F.lit(""))
+    read = spark.read.schema(TRADE_FLOWS).option("recursiveFileLookup", "true")
+    return read.parquet(*(f"{folder.rstrip('/')}/{name}" for name in names)).select(*TRADE_COLUMNS, F.col("_metadata.file_path").alias("path"))
+
+
+def _paths(rows: DataFrame, folder: str) -> DataFrame:
+    """Per path of ``rows``: the ``file`` that it belongs to, its number of rows ``n`` and their ``sums``.
+
+    These are sums of two hashes over all rows. Each is summed up in two halves,
+    which fit long integers as long as a path holds fewer than 2^31 rows.
+    """
+    hashes = [F.xxhash64(F.lit(seed), *TRADE_COLUMNS) for seed in (1, 2)]
+    halves = [F.sum(half).cast("decimal(20,0)") for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    whole = [(high * F.lit(1 << 32) + low).cast("decimal(38,0)") for high, low in zip(halves[::2], halves[1::2])]
+    sums = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.array(*whole).alias("sums"))
+    return sums.withColumn("file", _name("path", folder))
+
+
 def take_in_files(spark: SparkSession, folder: str, home: str) -> None:
     """Take in the files of a delivery in ``folder``; the table and its ledger in ``home`` change together.
 
@@ -53,30 +74,27 @@ def take_in_files(spark: SparkSession, folder: str, home: str) -> None:
     ledger = _ledger(spark, version)
     known = ledger.select("file", F.struct("bytes", "modified").alias("_seen"), "rows", "digest", "part")
     files = delivered_files(spark, folder).join(known, "file", "left").withColumn("_same", F.struct("bytes", "modified").eqNullSafe(F.col("_seen")))
+    # Names come from Spark's own listing of the folder, which the driver holds anyway.
     looked_at = [r["file"] for r in files.filter(~F.col("_same")).select("file").collect()]
-    rows = spark.createDataFrame([], TRADE_FLOWS).withColumn("file", F.lit(""))
-    if looked_at:
-        # Names come from Spark's own listing of the folder, which the driver holds anyway.
-        read = spark.read.schema(TRADE_FLOWS).option("recursiveFileLookup", "true")
-        found = read.parquet(*(f"{folder.rstrip('/')}/{name}" for name in looked_at))
-        rows = found.select(*TRADE_COLUMNS, F.col("_metadata.file_path").alias("_path")).withColumn("file", _name("_path", folder)).drop("_path")
-    hashes = [F.sum(F.xxhash64(F.lit(seed), *TRADE_COLUMNS).cast("decimal(38,0)")) for seed in (1, 2)]
+    paths = _paths(_read(spark, folder, looked_at), folder).checkpoint()
     # A file without rows has a digest too.
-    digests = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"), F.array(*hashes).alias("found"))
+    digests = paths.groupBy("file").agg(F.sum("n").alias("n"), F.array(*(F.sum(F.col("sums")[i]) for i in (0, 1))).alias("found"))
     nothing = F.array(F.lit(0).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
     judged = files.join(digests, "file", "left").withColumn("found", F.when(F.col("_same"), F.col("digest")).otherwise(F.coalesce("found", nothing)))
     judged = judged.withColumn("n", F.when(F.col("_same"), F.col("rows")).otherwise(F.coalesce("n", F.lit(0))))
     same = (F.col("n") == F.col("rows")) & (F.col("found") == F.col("digest"))
     outcome = F.when(F.col("digest").isNull(), "new").when(same, "unchanged").otherwise("replaced")
     judged = judged.select("file", "bytes", "modified", F.col("n").alias("rows"), F.col("found").alias("digest"), "part", outcome.alias("outcome")).checkpoint()
-    changed = judged.filter("outcome != 'unchanged'")
-    written = write_part(version, ROWS, rows.join(changed.select("file"), "file", "left_semi"))
+    changed = [r["file"] for r in judged.filter("outcome != 'unchanged'").select("file").collect()]
+    # A short row per path tells each row's file, so the rows are written where they are read.
+    rows = _read(spark, folder, changed).join(F.broadcast(paths.select("path", "file")), "path").drop("path")
+    written = write_part(version, ROWS, rows)
     entries = judged.select(
         "file", "bytes", "modified", "rows", "digest", F.when(F.col("outcome") == "unchanged", F.col("part")).otherwise(F.lit(written.part)).alias("part"),
         F.lit(version.number + 1).cast("long").alias("delivery"), "outcome",
     )
     others = ledger.join(judged.select("file"), "file", "left_anti").select(*entries.columns)
-    if not changed.isEmpty():
+    if changed:
         version = version.adding(written)
     commit(spark, version.replacing(LEDGER, write_part(version, LEDGER, entries.unionByName(others))))
 

@@ -48,3 +48,23 @@ def test_files_under_old_names(spark, sf0001, tmp_path, monkeypatch):
     file_loads.take_in_files(spark, deliver("fourth", b=b.limit(0)), home)
     assert _outcomes(spark, home) == {"b": ("replaced", 0)}
     assert _rows(file_loads.loaded_rows(spark, home)) == _rows(a.union(c))
+
+
+def test_rows_are_written_where_they_are_read(spark, sf0001, tmp_path, monkeypatch):
+    trade = spark.read.parquet(f"{sf0001}/trade_flows.parquet").select(*file_loads.TRADE_COLUMNS).limit(500)
+    trade.repartition(3).write.parquet(f"{tmp_path}/in/a b")
+    plans, write = [], file_loads.write_part
+
+    def noted(version, name, df, *args):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return write(version, name, df, *args)
+
+    monkeypatch.setattr(file_loads, "write_part", noted)
+    file_loads.take_in_files(spark, f"{tmp_path}/in", str(tmp_path / "table"))
+    assert _outcomes(spark, str(tmp_path / "table")) == {"a b": ("new", 500)}
+    assert "hashpartitioning" not in dict(plans)[file_loads.ROWS]
+    # The digest is the exact sum of the hashes of all rows.
+    home = file_loads.current_version(spark, str(tmp_path / "table"))
+    written = spark.read.parquet(f"{tmp_path}/in/a b")
+    sums = [sum(r[0] for r in written.select(F.xxhash64(F.lit(seed), *file_loads.TRADE_COLUMNS)).collect()) for seed in (1, 2)]
+    assert list(map(int, spark.read.parquet(*home.paths(file_loads.LEDGER)).first()["digest"])) == sums
