@@ -186,6 +186,20 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * F.least(f"{a}reach", f"{b}reach") >= percent * size
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def folded(maps: pa.Array) -> pa.Array:
+    """Parity maps folded to ``PARITY`` bits, as if they had been made with so few."""
+    whole = (np.frombuffer(m, np.int64).reshape(-1, PARITY // 64) for m in maps.to_pylist())
+    return pa.array([np.bitwise_xor.reduce(m, axis=0) for m in whole], pa.list_(pa.int64()))
+
+
+def _parity_allows(a: str, b: str, percent: int) -> Column:
+    """Whether the folded parity maps of two members leave room for the similarity."""
+    bits = F.zip_with(f"{a}parity", f"{b}parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda n, more: n + more)
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+
+
 def _lists(documents: DataFrame, signatures: Signatures, width: int) -> DataFrame:
     """The members of lists: ``list``, ``set``, ``size``, ``reach``, and ``lead``, the list's set of lowest rank.
 
@@ -310,7 +324,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     led = saved(
         lists.where("lead.set != set")
         .groupBy(F.col("set").alias("a"), F.col("lead.set").alias("b"))
-        .agg(F.max(_possible("", "lead.", percent)).alias("possible"), F.max("longer").alias("longer")),
+        .agg(
+            F.max(_possible("", "lead.", percent)).alias("possible"), F.max("longer").alias("longer"),
+            F.first("size").alias("size"), F.max(F.when(F.col("longer"), F.col("reach"))).alias("reach"),
+        ),
         "led",
     )
     links = saved(linked(led.where("possible").select("a", "b")), "links")
@@ -320,15 +337,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         found = roots.select(F.col("a").alias(node), F.col("b").alias("_root"))
         return rows.join(found, node, "left").withColumn(f"root_{node}", F.coalesce("_root", node)).drop("_root")
 
-    # Then the members outside the component of their list's leader against all others.
-    apart = with_root(with_root(led.where("longer"), "a"), "b").where("root_a != root_b")
-    apart = saved(apart.select(F.col("a").alias("set"), F.col("b").alias("leader"), "root_a"), "apart")
-    longer = lists.where("longer").select("list", "set", "size", "reach", F.col("lead.set").alias("leader"))
-    strays = longer.join(apart, ["set", "leader"]).alias("stray")
-    pairs = strays.join(longer.alias("other"), "list").where(
-        F.expr("stray.set != other.set and other.set != other.leader") & _possible("stray.", "other.", percent)
-    ).select(F.col("stray.set").alias("a"), F.col("other.set").alias("b"), "root_a").distinct()
-    pairs = saved(with_root(pairs, "b").where("root_a != root_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    # Then the members outside the component of their leader against all others that it leads. Sets
+    # that share many lists have one leader in most of them, so they meet here once and not in each list.
+    members = with_root(with_root(led.where("longer"), "a"), "b").join(ones.select(F.col("set").alias("a"), "parity"), "a")
+    members = saved(members.select("a", "b", "size", "reach", "root_a", (F.col("root_a") != F.col("root_b")).alias("apart"), folded("parity").alias("parity")), "members")
+    pairs = members.where("apart").alias("stray").join(members.alias("other"), "b").where(
+        F.expr("stray.root_a != other.root_a and (stray.a > other.a or not other.apart)")
+        & _possible("stray.", "other.", percent) & _parity_allows("stray.", "other.", percent)
+    )
+    pairs = saved(pairs.select(F.greatest("stray.a", "other.a").alias("a"), F.least("stray.a", "other.a").alias("b")).distinct(), "pairs")
     more = saved(linked(pairs), "links")
     roots = components(links.unionByName(more))
 

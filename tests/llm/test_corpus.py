@@ -355,3 +355,21 @@ def test_pipeline_judges_rows_with_missing_or_repeated_ids_by_themselves(spark,
     assert kept(keep_one_of_each_group, rows) == Counter([(1, a), (1, b), (None, c)])
     rows = [(None, passage), (None, a), (2, passage), (2, b), (3, c)]
     assert kept(drop_benchmark_passages, rows) == Counter([(None, a), (2, b), (3, c)])
+
+
+def test_texts_below_the_threshold_are_not_paired(spark, monkeypatch):
+    # Made up for the test: copies of one text, each with other words in a place of its own, about 0.7 alike.
+    base = [f"w{i}" for i in range(400)]
+    copies = [" ".join([*base[:at], *(f"x{at}y{i}" for i in range(32)), *base[at + 32 :]]) for at in range(0, 384, 32)]
+    rows = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    paired, save = [], similarity.saved
+
+    def counted(df, name):
+        table = save(df, name)
+        if name == "pairs":
+            paired.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "saved", counted)
+    assert [r.component_id for r in near_duplicates(rows).orderBy("doc_id").collect()] == list(range(len(copies)))
+    assert sum(paired) <= 2
