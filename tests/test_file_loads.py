@@ -50,8 +50,11 @@ def test_files_under_old_names(spark, sf0001, tmp_path, monkeypatch):
     assert _rows(file_loads.loaded_rows(spark, home)) == _rows(a.union(c))
 
 
-def test_rows_are_written_where_they_are_read(spark, sf0001, tmp_path, monkeypatch):
-    trade = spark.read.parquet(f"{sf0001}/trade_flows.parquet").select(*file_loads.TRADE_COLUMNS).limit(500)
+def test_rows_are_written_where_they_are_read(spark, tmp_path, monkeypatch):
+    trade = spark.range(500).selectExpr(
+        "2024 t", "id % 7 i", "id % 5 j", "string(id) k", "cast(id as decimal(18,3)) v", "cast(nullif(id % 3, 0) as decimal(18,3)) q",
+        "202501 release", "timestamp'2025-01-20 00:00:00' loaded_at",
+    )
     trade.repartition(3).write.parquet(f"{tmp_path}/in/a b")
     plans, write = [], file_loads.write_part
 
