@@ -76,7 +76,10 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about ``limit`` bytes; no row is cut."""
+    """Cut batches so that the texts of each hold about ``limit`` bytes; no row is cut.
+
+    Workers live on after their task, so Arrow's free memory is given back at the end.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
         start = 0
@@ -85,6 +88,7 @@ def text_slices(
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

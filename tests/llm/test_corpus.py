@@ -8,13 +8,14 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlens.llm import decontamination, fingerprints, line_dedup, similarity
+from flowlens.llm import decontamination, fingerprints, line_dedup, similarity, tables
 from flowlens.llm.decontamination import contamination
 from flowlens.llm.license_templates import TEMPLATES
 from flowlens.llm.licenses import license_notices
@@ -373,3 +374,11 @@ def test_texts_below_the_threshold_are_not_paired(spark, monkeypatch):
     monkeypatch.setattr(similarity, "saved", counted)
     assert [r.component_id for r in near_duplicates(rows).orderBy("doc_id").collect()] == list(range(len(copies)))
     assert sum(paired) <= 2
+
+
+def test_workers_give_free_memory_back(monkeypatch):
+    released = []
+    monkeypatch.setattr(tables.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(1)))
+    batch = tables.pa.RecordBatch.from_arrays([tables.pa.array(["a" * 9, None, "b"])], ["text"])
+    assert [part.num_rows for part in tables.text_slices([batch], limit=9)] == [2, 1]
+    assert released == [1]
