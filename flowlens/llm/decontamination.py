@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -200,17 +200,18 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop
     ).drop("_row")
 
 
-@F.arrow_udf(T.LongType())
-def covered_words(matches: pa.Array) -> pa.Array:
-    """Number of words in at least one match."""
-    def union(spans: list[dict]) -> int:
-        covered = reached = 0
-        for a, b in sorted((m["start"], m["stop"]) for m in spans):
-            covered += max(0, b - max(a, reached))
-            reached = max(b, reached)
-        return covered
+def covered_words(matches: str) -> Column:
+    """Number of words in at least one match; ``matches`` names their column."""
+    def state(covered: Column, reached: Column) -> Column:
+        return F.struct(covered.alias("covered"), reached.alias("reached"))
 
-    return pa.array(map(union, matches.to_pylist()), pa.int64())
+    def add(done: Column, span: Column) -> Column:
+        more = F.greatest(F.lit(0), span["stop"] - F.greatest(span["start"], done["reached"]))
+        return state(done["covered"] + more, F.greatest(span["stop"], done["reached"]))
+
+    spans = F.sort_array(F.transform(matches, lambda m: F.struct(m["start"].alias("start"), m["stop"].alias("stop"))))
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, state(nothing, nothing), add, lambda done: done["covered"])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:

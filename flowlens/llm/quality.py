@@ -140,7 +140,10 @@ def document_quality(
 
     tables, overall = site_posteriors(forms.select(*levels, judged("_form").alias("evidence")), levels)
     sites = tables[-1].select(*[F.col(k).alias(f"_{k}") for k in levels], F.col("posterior").alias("_site"))
-    rows = documents.drop("quality").withColumn("_evidence", judged(form("text")))
+    # Spark moves a filter on the result ahead of the join and would judge each text a second time
+    # for it, by a second worker in each task. It never does so with what may differ from call to call.
+    once = judged.asNondeterministic()
+    rows = documents.drop("quality").withColumn("_evidence", once(form("text")))
     joined = rows.join(sites, [rows[k].eqNullSafe(F.col(f"_{k}")) for k in levels], "left")
     raised = _odds(F.col("_evidence")) + _odds(F.col("_site")) - float(np.log(overall / (1 - overall)))
     quality = F.struct(

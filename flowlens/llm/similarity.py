@@ -259,13 +259,10 @@ def _may_be_similar(a: pa.Array, b: pa.Array, sizes: pa.Array, percent: int) ->
     return pa.array((100 + percent) * bits <= (100 - percent) * sizes.to_numpy())
 
 
-def _similar(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
-    def reached(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        common = np.intersect1d(x, y, assume_unique=True).size
-        return 100 * common >= percent * (len(x) + len(y) - common)
-
-    return pa.array(map(reached, a.to_pylist(), b.to_pylist()), pa.bool_())
+def _similar(a: str, b: str, percent: int) -> Column:
+    """Whether two shingle sets have the similarity; rows are compared one by one, as sets of long texts are large."""
+    common = F.size(F.array_intersect(a, b)).cast("long")
+    return (100 + percent) * common >= percent * (F.size(a).cast("long") + F.size(b))
 
 
 def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -291,18 +288,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     def shingle(batches):
         for batch in text_slices(batches):
             sets = shingle_sets(utf8(batch), width)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"]
-            )
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            shingles = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), shingles], ["set", "shingles"])
 
     @F.arrow_udf(T.BooleanType())
     def may_be_similar(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
         return _may_be_similar(a, b, sizes, percent)
 
-    @F.arrow_udf(T.BooleanType())
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        return _similar(a, b, percent)
-
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar: first by parity maps, then by the sets themselves."""
         for node in ("a", "b"):
@@ -315,10 +308,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         )
         used = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()
         texts = _only(documents.select("doc_id", "text"), used).select("text")
-        sets = saved(texts.mapInArrow(shingle, "set long, shingles binary"), "shingles")
+        sets = saved(texts.mapInArrow(shingle, "set long, shingles array<long>"), "shingles")
         for node in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("set").alias(node), F.col("shingles").alias(f"_{node}")), node)
-        return pairs.where(similar("_a", "_b")).select("a", "b")
+        return pairs.where(_similar("_a", "_b", percent)).select("a", "b")
 
     # First, every member of a list against the one that leads it.
     led = saved(

@@ -28,6 +28,7 @@ from flowlens.llm.tables import concluded, saved
 from flowlens.llm.token_files import ids_crc32, read_token_files, write_token_files
 from flowlens.llm.tokens import encoder, tokenizer_file
 from flowlens.llm.toxicity import fit, toxicity
+from flowlens.sources.writers import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shard string, line string"
 
@@ -382,3 +383,30 @@ def test_workers_give_free_memory_back(monkeypatch):
     batch = tables.pa.RecordBatch.from_arrays([tables.pa.array(["a" * 9, None, "b"])], ["text"])
     assert [part.num_rows for part in tables.text_slices([batch], limit=9)] == [2, 1]
     assert released == [1]
+
+
+def _python_steps(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"ArrowEvalPython|MapInArrow", plan))
+
+
+def test_a_filter_on_the_result_needs_no_second_worker_in_a_task(spark, documents):
+    labels = spark.createDataFrame([(i, int(i != 3)) for i in range(40)], "doc_id long, quality int")
+    assert _python_steps(document_quality(documents, labels).where("quality.probability >= 0.5")) == 1
+    benchmark = spark.createDataFrame([(1, "a passage that is not there")], "item_id long, text string")
+    assert _python_steps(contamination(documents, benchmark).where("contaminated")) == 1
+
+
+def test_pipeline_stages_leave_only_the_ids_that_they_reject(spark, tmp_path):
+    from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_group
+
+    def tables_left():
+        return {p.name for p in Path(shared_folder(spark).removeprefix("file:")).glob("flowlens/llm/*")}
+
+    rng = random.Random(9)
+    spark.createDataFrame([(1, "a passage that is not there")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(i, _prose(rng, 60)) for i in range(4)], "doc_id long, text string")
+    for stage in (keep_one_of_each_group, drop_benchmark_passages):
+        before = tables_left()
+        assert stage(spark, docs, str(tmp_path)).count() == 4
+        assert [name.split("-")[0] for name in tables_left() - before] == ["rejected"]
